@@ -64,8 +64,8 @@ def weather_parsed(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("j", j).withColumn("reason", _weather_reason(F.col("j")))
 
 
-def flatten_weather(parsed: DataFrame, run_ts=BACKFILL_RUN_TS) -> DataFrame:
-    """Accepted responses as ``fetch_id`` plus the 26 staging columns."""
+def flatten_weather(parsed: DataFrame, run_ts=BACKFILL_RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted responses as ``fetch_id`` plus the 26 staging columns (and ``keep``)."""
     j = F.col("j")
     main, wind, sys_ = j.getField("main"), j.getField("wind"), j.getField("sys")
     weather = j.getField("weather")
@@ -97,6 +97,7 @@ def flatten_weather(parsed: DataFrame, run_ts=BACKFILL_RUN_TS) -> DataFrame:
         epoch_to_timestamp(sys_.getField("sunset")).alias("sunset_utc"),
         epoch_to_timestamp(j.getField("dt")).alias("data_received_timestamp_utc"),
         extraction_time(F.col("fetched_at"), run_ts).alias("extraction_timestamp_utc"),
+        *keep,
     )
 
 
