@@ -11,7 +11,7 @@ from skyroad.functions.numeric import (
     truncated_quotient,
 )
 from skyroad.functions.payload import (
-    field_state,
+    field_states,
     first_element,
     is_json_object,
     parse_payload,
@@ -37,7 +37,7 @@ __all__ = [
     "div",
     "epoch_to_timestamp",
     "exact_sum",
-    "field_state",
+    "field_states",
     "first_element",
     "hour_floor",
     "is_json_object",
