@@ -23,8 +23,13 @@ class KeyViolation(ValueError):
 
 
 def fact_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target after an upsert: new rows, plus stored rows whose key has no new row."""
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
+    """The target after an upsert: new rows, plus stored rows whose key has no new row.
+
+    Keys compare exactly, NULL matching NULL.
+    """
+    new_keys = updates.select(*[F.col(k).alias(f"_u{i}") for i, k in enumerate(keys)])
+    match = [F.col(k).eqNullSafe(F.col(f"_u{i}")) for i, k in enumerate(keys)]
+    kept = target.join(new_keys, match, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 
@@ -36,9 +41,15 @@ def fact_snapshot_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[s
     return fact_upsert(target, updates, keys)
 
 
-def require_clean_keys(updates: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`KeyViolation` when the new rows break the key."""
-    bad = primary_key_check(updates, keys).limit(5).collect()
+def require_clean_keys(updates: DataFrame, keys: Sequence[str], null_keys: bool = False) -> None:
+    """Raise :class:`KeyViolation` when the new rows break the key.
+
+    With ``null_keys=True`` NULL is an ordinary key value and only repeats count.
+    """
+    bad = primary_key_check(updates, keys)
+    if null_keys:
+        bad = bad.filter(F.col("violation") != "null")
+    bad = bad.limit(5).collect()
     if bad:
         raise KeyViolation(f"{len(bad)}+ key violations, e.g. {[r.asDict() for r in bad]}")
 
@@ -56,6 +67,7 @@ def upsert_partitions(
     partition_name: str,
     partition_col: Column,
     columns: Sequence[str],
+    null_keys: bool = False,
 ) -> list:
     """Upsert ``updates`` into the table at ``table_path``; returns the partitions written.
 
@@ -65,13 +77,17 @@ def upsert_partitions(
     executor recomputes from the checkpoint rather than from a half-replaced
     table.
     """
-    require_clean_keys(updates, keys)
+    require_clean_keys(updates, keys, null_keys)
     new_rows = updates.select(*columns).withColumn(partition_name, partition_col)
     days = touched_partitions(new_rows, F.col(partition_name))
     if not days:
         return []
     if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).filter(F.col(partition_name).isin(days))
+        part = F.col(partition_name)
+        wanted = part.isin([d for d in days if d is not None])
+        if None in days:
+            wanted = wanted | part.isNull()
+        stored = spark.read.parquet(table_path).filter(wanted)
         merged = fact_upsert(stored.select(*columns, partition_name), new_rows, keys)
     else:
         merged = new_rows
