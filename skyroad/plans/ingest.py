@@ -322,3 +322,18 @@ def batch_label_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_RUN_TS
         read_table(spark, tables_dir, "traffic_payloads"),
         run_ts,
     )
+
+
+BATCH_LABEL_SQL = """
+WITH w AS (
+  SELECT 'weather' AS source, fetch_id, 'weather' AS kind, city,
+    coalesce(epoch_us(fetched_at), 1759622400000000) AS t FROM weather_payloads
+),
+t AS (
+  SELECT 'traffic' AS source, fetch_id, k.kind, city, coalesce(epoch_us(fetched_at), 1759622400000000) AS t
+  FROM traffic_payloads CROSS JOIN (VALUES ('main_traffic'), ('coord_traffic')) k(kind)
+)
+SELECT source, fetch_id, kind, city || '_' || kind || '_' || strftime(make_timestamp(t), '%Y%m%d_%H%M%S') || '_UTC'
+  AS label
+FROM (SELECT * FROM w UNION ALL SELECT * FROM t)
+"""

@@ -160,8 +160,8 @@ WITH r AS (SELECT DISTINCT * FROM raw_traffic WHERE city IS NOT NULL AND frc IS
 v AS (SELECT DISTINCT * FROM raw_coord WHERE traffic_data_id IS NOT NULL),
 c AS (
   SELECT traffic_data_id,
-    CAST(sum(CAST(latitude * 100000000 AS HUGEINT)) * 1000 // (count(latitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_latitude,
-    CAST(sum(CAST(longitude * 100000000 AS HUGEINT)) * 1000 // (count(longitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_longitude
+    CAST(sum(CAST(CAST(latitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(latitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_latitude,
+    CAST(sum(CAST(CAST(longitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(longitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_longitude
   FROM v GROUP BY traffic_data_id
 ),
 p AS (
@@ -170,10 +170,10 @@ p AS (
   FROM r JOIN c ON r.id = c.traffic_data_id
 )
 SELECT city, frc,
-  CAST(sum(CAST(currentspeed * 1000000 AS HUGEINT)) * 10 // (count(currentspeed) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_speed,
-  CAST(sum(CAST(freeflowspeed * 1000000 AS HUGEINT)) * 10 // (count(freeflowspeed) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_freeflowspeed,
-  CAST(sum(CAST(currenttraveltime * 1000000 AS HUGEINT)) * 10 // (count(currenttraveltime) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_traveltime,
-  CAST(round(sum(CAST(confidence * 1000000 AS HUGEINT)) / count(confidence)) AS DECIMAL(18,0)) / 1000000 AS avg_confidence,
+  CAST(sum(CAST(CAST(currentspeed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(currentspeed) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_speed,
+  CAST(sum(CAST(CAST(freeflowspeed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(freeflowspeed) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_freeflowspeed,
+  CAST(sum(CAST(CAST(currenttraveltime AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(currenttraveltime) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_traveltime,
+  CAST(round(sum(CAST(CAST(confidence AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) / count(confidence)) AS DECIMAL(18,0)) / 1000000 AS avg_confidence,
   CAST(sum(CAST(roadclosure AS INTEGER)) AS INTEGER) AS road_closure_occurances,
   rough_latitude, rough_longitude,
   TIMESTAMP '2025-09-06 00:10:00' AS load_timestamp,
@@ -183,9 +183,24 @@ FROM p GROUP BY city, frc, rough_latitude, rough_longitude, record_date
 
 SEGMENT_CENTROID_SQL = """
 SELECT traffic_data_id,
-  CAST(sum(CAST(latitude * 100000000 AS HUGEINT)) * 1000 // (count(latitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_latitude,
-  CAST(sum(CAST(longitude * 100000000 AS HUGEINT)) * 1000 // (count(longitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_longitude,
+  CAST(sum(CAST(CAST(latitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(latitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_latitude,
+  CAST(sum(CAST(CAST(longitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(longitude) * 100000000) AS DECIMAL(18,3)) / 1000 AS rough_longitude,
   count(*) AS vertex_count
 FROM (SELECT DISTINCT * FROM raw_coord WHERE traffic_data_id IS NOT NULL)
 GROUP BY traffic_data_id
 """
+
+READING_LOCATIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM raw_coord WHERE traffic_data_id IS NOT NULL),
+c AS (
+  SELECT traffic_data_id, count(*) AS vertex_count,
+    CAST(sum(CAST(CAST(latitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(latitude) * 100000000) AS DECIMAL(18,3)) / 1000
+      AS rough_latitude,
+    CAST(sum(CAST(CAST(longitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(longitude) * 100000000) AS DECIMAL(18,3)) / 1000
+      AS rough_longitude
+  FROM v GROUP BY traffic_data_id
+)
+SELECT r.id, r.city, r.frc, make_timestamp(epoch_us(r.extraction_timestamp_utc)) AS extraction_timestamp_utc,
+  r.currentspeed, r.roadclosure, c.rough_latitude, c.rough_longitude, c.vertex_count
+FROM (SELECT DISTINCT * FROM raw_traffic) r JOIN c ON r.id = c.traffic_data_id
+"""

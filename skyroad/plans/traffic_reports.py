@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from skyroad.functions import time_bucket, truncated_avg, utc_date, utc_hour
 from skyroad.operators.sequence import number_within
 from skyroad.plans.traffic_facts import distinct_rows, segment_readings
-from skyroad.plans.weather_facts import weather_facts_3h, weather_facts_daily
+from skyroad.plans.weather_facts import (
+    WEATHER_FACTS_3H_SQL,
+    WEATHER_FACTS_DAILY_SQL,
+    weather_facts_3h,
+    weather_facts_daily,
+)
 from skyroad.schemas import TRAFFIC_SEGMENT
 from skyroad.session import prepare
 from skyroad.sources.tables import read_table
@@ -206,7 +211,7 @@ def traffic_dashboard_series_run(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 TRAFFIC_CONGESTION_HOURLY_SQL = """
-SELECT city, CAST(hour(extraction_timestamp_utc) AS INTEGER) AS hour_of_day, count(*) AS readings,
+SELECT city, CAST(hour(make_timestamp(epoch_us(extraction_timestamp_utc))) AS INTEGER) AS hour_of_day, count(*) AS readings,
   avg(CASE WHEN currentspeed IS NOT NULL AND freeflowspeed IS NOT NULL AND freeflowspeed > 0
       THEN CAST(currentspeed AS DOUBLE) / CAST(freeflowspeed AS DOUBLE) END) AS speed_ratio,
   count(*) FILTER (WHERE roadclosure) AS closures
@@ -214,7 +219,7 @@ FROM (SELECT DISTINCT * FROM raw_traffic) GROUP BY ALL
 """
 
 TRAVEL_TIME_INDEX_DAILY_SQL = """
-SELECT city, CAST(extraction_timestamp_utc AS DATE) AS record_date,
+SELECT city, CAST(make_timestamp(epoch_us(extraction_timestamp_utc)) AS DATE) AS record_date,
   count(*) FILTER (WHERE currenttraveltime IS NOT NULL AND freeflowtraveltime IS NOT NULL) AS readings,
   CASE WHEN sum(freeflowtraveltime) FILTER (WHERE currenttraveltime IS NOT NULL AND freeflowtraveltime IS NOT NULL) <> 0
     THEN CAST(sum(currenttraveltime) FILTER (WHERE currenttraveltime IS NOT NULL AND freeflowtraveltime IS NOT NULL) AS DOUBLE)
@@ -223,3 +228,84 @@ SELECT city, CAST(extraction_timestamp_utc AS DATE) AS record_date,
 FROM (SELECT DISTINCT * FROM raw_traffic) GROUP BY ALL
 """
 
+
+# Readings placed on their segment, as the segment reports see them.
+_PLACED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM raw_traffic WHERE city IS NOT NULL AND frc IS NOT NULL),
+v AS (SELECT DISTINCT * FROM raw_coord WHERE traffic_data_id IS NOT NULL),
+c AS (
+  SELECT traffic_data_id, count(*) AS vertex_count,
+    CAST(sum(CAST(CAST(latitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(latitude) * 100000000) AS DECIMAL(18,3)) / 1000
+      AS rough_latitude,
+    CAST(sum(CAST(CAST(longitude AS DECIMAL(38,8)) * 100000000 AS HUGEINT)) * 1000 // (count(longitude) * 100000000) AS DECIMAL(18,3)) / 1000
+      AS rough_longitude
+  FROM v GROUP BY traffic_data_id
+)
+SELECT r.*, c.rough_latitude, c.rough_longitude, c.vertex_count,
+  hour(make_timestamp(epoch_us(r.extraction_timestamp_utc))) AS hour_of_day
+FROM r JOIN c ON r.id = c.traffic_data_id
+"""
+
+SEGMENT_SPEED_PROFILE_SQL = f"""
+WITH p AS ({_PLACED_SQL})
+SELECT city, frc, rough_latitude, rough_longitude, CAST(hour_of_day AS INTEGER) AS hour_of_day, count(*) AS readings,
+  CAST(sum(CAST(CAST(currentspeed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(currentspeed) * 1000000) AS DECIMAL(18,1)) / 10
+    AS avg_speed,
+  min(currentspeed) AS min_speed, max(currentspeed) AS max_speed
+FROM p GROUP BY ALL
+"""
+
+CLOSURE_EPISODES_SQL = f"""
+WITH p AS (SELECT * FROM ({_PLACED_SQL}) WHERE roadclosure IS NOT NULL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY city, frc, rough_latitude, rough_longitude
+                               ORDER BY extraction_timestamp_utc, roadclosure DESC) AS pos
+  FROM p
+),
+c AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY city, frc, rough_latitude, rough_longitude ORDER BY pos) AS run
+  FROM n WHERE roadclosure
+)
+SELECT city, frc, rough_latitude, rough_longitude,
+  make_timestamp(epoch_us(min(extraction_timestamp_utc))) AS episode_start,
+  make_timestamp(epoch_us(max(extraction_timestamp_utc))) AS episode_end,
+  count(*) AS readings
+FROM c GROUP BY city, frc, rough_latitude, rough_longitude, run
+"""
+
+WEATHER_TRAFFIC_IMPACT_SQL = f"""
+WITH b AS ({WEATHER_FACTS_3H_SQL}),
+r AS (
+  SELECT DISTINCT * FROM raw_traffic
+  WHERE city IS NOT NULL AND currentspeed IS NOT NULL AND freeflowspeed > 0
+)
+SELECT b.maj_weather_description, count(*) AS pairs,
+  avg(CAST(r.currentspeed AS DOUBLE) / CAST(r.freeflowspeed AS DOUBLE)) AS speed_ratio,
+  count(*) FILTER (WHERE r.roadclosure) AS closures
+FROM r JOIN b ON b.city_name = r.city
+  AND b.record_date = make_timestamp(epoch_us(r.extraction_timestamp_utc)
+                                     - epoch_us(r.extraction_timestamp_utc) % 10800000000)
+GROUP BY b.maj_weather_description
+"""
+
+CITY_DAILY_OVERVIEW_SQL = f"""
+WITH w AS ({WEATHER_FACTS_DAILY_SQL}),
+t AS (
+  SELECT city, CAST(make_timestamp(epoch_us(extraction_timestamp_utc)) AS DATE) AS record_date, count(*) AS readings,
+    avg(CASE WHEN currentspeed IS NOT NULL AND freeflowspeed IS NOT NULL AND freeflowspeed > 0
+        THEN CAST(currentspeed AS DOUBLE) / CAST(freeflowspeed AS DOUBLE) END) AS speed_ratio,
+    count(*) FILTER (WHERE roadclosure) AS closures
+  FROM (SELECT DISTINCT * FROM raw_traffic) WHERE city IS NOT NULL GROUP BY ALL
+)
+SELECT w.country, coalesce(w.city_name, t.city) AS city, coalesce(w.record_date, t.record_date) AS record_date,
+  w.avg_temp, w.avg_humidity, t.readings, t.speed_ratio, t.closures
+FROM w FULL JOIN t ON w.city_name = t.city AND w.record_date = t.record_date
+"""
+
+TRAFFIC_DASHBOARD_SERIES_SQL = """
+SELECT city,
+  row_number() OVER (PARTITION BY city ORDER BY extraction_timestamp_utc ASC NULLS LAST, id ASC NULLS LAST,
+    currentspeed ASC NULLS LAST) AS seq,
+  make_timestamp(epoch_us(extraction_timestamp_utc)) AS ts, currentspeed AS value
+FROM (SELECT DISTINCT * FROM raw_traffic)
+"""

@@ -42,8 +42,9 @@ FACT_MEASURES_3H = [
     "is_dark",
 ]
 
-DAWN_LEAD = F.expr("INTERVAL '60' MINUTE")
-TWILIGHT_LAG = F.expr("INTERVAL '80' MINUTE")
+# Dawn starts this many minutes before sunrise; twilight ends this many after sunset.
+DAWN_MINUTES = 60
+TWILIGHT_MINUTES = 80
 
 
 def daylight_phase(t: Column, sunrise: Column, sunset: Column) -> Column:
@@ -52,10 +53,12 @@ def daylight_phase(t: Column, sunrise: Column, sunset: Column) -> Column:
     The first true rule wins; a comparison with a NULL sun time is false, so a
     bucket without sun times is daylight.
     """
+    dawn = sunrise - F.make_dt_interval(mins=F.lit(DAWN_MINUTES))
+    dusk = sunset + F.make_dt_interval(mins=F.lit(TWILIGHT_MINUTES))
     return (
-        F.when((t >= sunrise - DAWN_LEAD) & (t < sunrise), F.lit(1))
-        .when((t >= sunset) & (t <= sunset + TWILIGHT_LAG), F.lit(2))
-        .when((t < sunrise - DAWN_LEAD) | (t > sunset + TWILIGHT_LAG), F.lit(3))
+        F.when((t >= dawn) & (t < sunrise), F.lit(1))
+        .when((t >= sunset) & (t <= dusk), F.lit(2))
+        .when((t < dawn) | (t > dusk), F.lit(3))
         .otherwise(F.lit(0))
     )
 
@@ -182,9 +185,9 @@ WITH rows AS (
 ),
 metrics AS (
   SELECT country, city_name, b_us,
-    CAST(sum(CAST(temperature * 1000000 AS HUGEINT)) * 10 // (count(temperature) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_temp,
+    CAST(sum(CAST(CAST(temperature AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(temperature) * 1000000) AS DECIMAL(18,1)) / 10 AS avg_temp,
     CAST(sum(CAST(humidity AS HUGEINT)) * 10 // count(humidity) AS DECIMAL(18,1)) / 10 AS avg_humidity,
-    CAST(sum(CAST(wind_speed * 1000000 AS HUGEINT)) * 100 // (count(wind_speed) * 1000000) AS DECIMAL(18,2)) / 100 AS avg_wind_speed,
+    CAST(sum(CAST(CAST(wind_speed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 100 // (count(wind_speed) * 1000000) AS DECIMAL(18,2)) / 100 AS avg_wind_speed,
     CAST(sum(CAST(visibility AS HUGEINT)) * 10 // count(visibility) AS DECIMAL(18,1)) / 10 AS avg_visibility,
     epoch_us(max(sunrise_utc)) AS rise_us,
     epoch_us(max(sunset_utc)) AS set_us
@@ -210,3 +213,30 @@ SELECT m.country, m.city_name, make_timestamp(m.b_us) AS record_date,
     ELSE 0 END AS INTEGER) AS is_dark
 FROM metrics m JOIN majority j USING (country, city_name, b_us)
 """
+
+# DuckDB statement of the daily facts; halves round away from zero through
+# ``(2s + sign(s) c) // 2c`` on integer sums.
+WEATHER_FACTS_DAILY_SQL = """
+WITH rows AS (
+  SELECT *, CAST(make_timestamp(epoch_us(data_received_timestamp_utc)) AS DATE) AS d
+  FROM raw_weather
+  WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+),
+sums AS (
+  SELECT country, city_name, d,
+    sum(CAST(CAST(temperature AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) AS s_t, count(temperature) AS c_t,
+    min(temp_min) AS min_temp, max(temp_max) AS max_temp,
+    sum(CAST(humidity AS HUGEINT)) AS s_h, count(humidity) AS c_h,
+    sum(CAST(CAST(wind_speed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) AS s_w, count(wind_speed) AS c_w,
+    sum(CAST(visibility AS HUGEINT)) AS s_v, count(visibility) AS c_v
+  FROM rows GROUP BY country, city_name, d
+)
+SELECT country, city_name, d AS record_date,
+  CAST(s_t * 10 // (c_t * 1000000) AS DECIMAL(18,1)) / 10 AS avg_temp,
+  min_temp, max_temp,
+  CAST((2 * s_h + sign(s_h) * c_h) // (2 * c_h) AS INTEGER) AS avg_humidity,
+  CAST(s_w * 100 // (c_w * 1000000) AS DECIMAL(18,2)) / 100 AS avg_wind_speed,
+  CAST((2 * s_v + sign(s_v) * c_v) // (2 * c_v) AS INTEGER) AS avg_visibility,
+  TIMESTAMP '2025-10-05 00:00:00' AS load_timestamp
+FROM sums
+"""

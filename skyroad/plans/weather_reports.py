@@ -26,6 +26,8 @@ from skyroad.operators.sequence import number_within
 from skyroad.plans.weather_facts import (
     BACKFILL_RUN_TS,
     FACT_MEASURES_3H,
+    WEATHER_FACTS_3H_SQL,
+    WEATHER_FACTS_DAILY_SQL,
     weather_facts_3h,
     weather_facts_daily,
 )
@@ -448,3 +450,190 @@ def fact_drift_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "weather_facts_3h_stored")
     return fact_drift(stored, weather_facts_3h(raw))
 
+
+
+# -- DuckDB statements of the reports, used by the tests as independent checks ----------
+# Timestamps go through epoch microseconds so that no statement depends on the
+# database session's time zone.
+
+
+def _naive(c: str) -> str:
+    return f"make_timestamp(epoch_us({c}))"
+
+
+def _day(c: str) -> str:
+    return f"CAST({_naive(c)} AS DATE)"
+
+
+_RAW_NAIVE = ", ".join(
+    _naive(c) + f" AS {c}" if c.endswith("_utc") else c for c in schemas.RAW_WEATHER_COLUMNS
+)
+_OTHERS = [c for c in schemas.RAW_WEATHER_COLUMNS
+           if c not in ("city_id", "data_received_timestamp_utc", "extraction_timestamp_utc")]
+
+STAGING_DEDUP_SQL = f"""
+SELECT {_RAW_NAIVE} FROM raw_weather
+QUALIFY row_number() OVER (
+  PARTITION BY city_id, data_received_timestamp_utc
+  ORDER BY extraction_timestamp_utc DESC, {", ".join(c + " ASC NULLS LAST" for c in _OTHERS)}) = 1
+"""
+
+CITY_DIMENSION_SQL = f"""
+SELECT city_id,
+  list_sort(list(DISTINCT city_name) FILTER (WHERE city_name IS NOT NULL)) AS names,
+  list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)) AS countries,
+  count(*) AS row_count,
+  {_naive("min(data_received_timestamp_utc)")} AS first_seen,
+  {_naive("max(data_received_timestamp_utc)")} AS last_seen,
+  count(DISTINCT city_name) > 1 OR count(DISTINCT country) > 1 AS conflict
+FROM raw_weather WHERE city_id IS NOT NULL GROUP BY city_id
+"""
+
+DUPLICATE_OBSERVATION_REPORT_SQL = """
+WITH c AS (SELECT *, count(*) AS n FROM raw_weather WHERE city_id IS NOT NULL GROUP BY ALL),
+o AS (SELECT city_id, data_received_timestamp_utc, sum(n) AS rows, count(*) AS variants FROM c GROUP BY 1, 2)
+SELECT city_id, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS observations,
+  count(*) FILTER (WHERE variants > 1) AS refetched_observations,
+  CAST(sum(rows) - sum(variants) AS BIGINT) AS identical_extra_rows
+FROM o GROUP BY city_id
+"""
+
+EXTRACTION_LAG_STATS_SQL = f"""
+WITH l AS (
+  SELECT country, city_name, {_day("data_received_timestamp_utc")} AS record_date,
+    epoch_us(extraction_timestamp_utc) - epoch_us(data_received_timestamp_utc) AS lag_us
+  FROM raw_weather
+  WHERE data_received_timestamp_utc IS NOT NULL AND extraction_timestamp_utc IS NOT NULL
+)
+SELECT country, city_name, record_date, count(*) AS n,
+  CAST(min(lag_us) AS DECIMAL(24,0)) * 0.000001 AS min_lag_s,
+  CAST(max(lag_us) AS DECIMAL(24,0)) * 0.000001 AS max_lag_s,
+  avg(lag_us) / 1000000.0 AS mean_lag_s
+FROM l GROUP BY ALL
+"""
+
+WEATHER_MONTHLY_SUMMARY_SQL = f"""
+SELECT country, city_name, CAST(date_trunc('month', {_day("data_received_timestamp_utc")}) AS DATE) AS month,
+  min(temp_min) AS min_temp, max(temp_max) AS max_temp,
+  CAST(sum(CAST(CAST(temperature AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(temperature) * 1000000) AS DECIMAL(18,1)) / 10
+    AS avg_temp,
+  count(*) AS rows,
+  count(*) FILTER (WHERE weather_main IN ('Rain', 'Drizzle', 'Thunderstorm', 'Snow')) AS wet_rows
+FROM raw_weather
+WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+GROUP BY ALL
+"""
+
+WARMEST_CITIES_DAILY_TOP10_SQL = f"""
+WITH d AS ({WEATHER_FACTS_DAILY_SQL})
+SELECT record_date, CAST(rank() OVER (PARTITION BY record_date ORDER BY avg_temp DESC) AS INTEGER) AS rank,
+  country, city_name, avg_temp
+FROM d WHERE avg_temp IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY record_date ORDER BY avg_temp DESC) <= 10
+"""
+
+DAYLIGHT_PHASE_SUMMARY_SQL = f"""
+WITH f AS ({WEATHER_FACTS_3H_SQL})
+SELECT country, city_name, CAST(record_date AS DATE) AS record_date,
+  CAST(count(*) AS INTEGER) AS buckets,
+  CAST(count(*) FILTER (WHERE is_dark = 0) AS INTEGER) AS daylight,
+  CAST(count(*) FILTER (WHERE is_dark = 1) AS INTEGER) AS dawn,
+  CAST(count(*) FILTER (WHERE is_dark = 2) AS INTEGER) AS twilight,
+  CAST(count(*) FILTER (WHERE is_dark = 3) AS INTEGER) AS dark
+FROM f GROUP BY ALL
+"""
+
+LATEST_OBSERVATION_PER_CITY_SQL = f"""
+SELECT country, city_name, {_naive("data_received_timestamp_utc")} AS observed_at,
+  {_naive("extraction_timestamp_utc")} AS extracted_at, temperature, humidity, weather_description, wind_speed
+FROM raw_weather
+WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country, city_name ORDER BY data_received_timestamp_utc DESC,
+  extraction_timestamp_utc DESC NULLS LAST, temperature ASC NULLS LAST, humidity ASC NULLS LAST,
+  weather_description ASC NULLS LAST, wind_speed ASC NULLS LAST) = 1
+"""
+
+DAILY_WEATHER_EXTREMES_SQL = f"""
+WITH c AS (
+  SELECT {_day("data_received_timestamp_utc")} AS record_date, country, city_name,
+    min(temp_min) AS lo, max(temp_max) AS hi
+  FROM raw_weather
+  WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+  GROUP BY ALL
+),
+d AS (SELECT record_date, min(lo) AS day_lo, max(hi) AS day_hi FROM c GROUP BY record_date)
+SELECT record_date, 'coldest' AS kind, country, city_name, lo AS value FROM c JOIN d USING (record_date)
+WHERE lo = day_lo
+UNION ALL
+SELECT record_date, 'warmest' AS kind, country, city_name, hi AS value FROM c JOIN d USING (record_date)
+WHERE hi = day_hi
+"""
+
+WEATHER_DASHBOARD_SERIES_SQL = f"""
+SELECT country, city_name,
+  row_number() OVER (PARTITION BY country, city_name ORDER BY data_received_timestamp_utc ASC NULLS LAST,
+    extraction_timestamp_utc ASC NULLS LAST, temperature ASC NULLS LAST) AS seq,
+  {_naive("data_received_timestamp_utc")} AS ts, temperature AS value
+FROM raw_weather
+"""
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH k AS (
+  SELECT *, {_day("data_received_timestamp_utc")} AS d FROM raw_weather
+  WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+    AND temperature IS NOT NULL
+),
+s AS (
+  SELECT country, city_name, d, avg(CAST(temperature AS DOUBLE)) AS day_mean,
+    stddev_pop(CAST(temperature AS DOUBLE)) AS day_std
+  FROM k GROUP BY ALL HAVING stddev_pop(CAST(temperature AS DOUBLE)) > 0
+)
+SELECT country, city_name, {_naive("data_received_timestamp_utc")} AS data_received_timestamp_utc, temperature,
+  day_mean, day_std, (CAST(temperature AS DOUBLE) - day_mean) / day_std AS z
+FROM k JOIN s USING (country, city_name, d)
+WHERE abs(CAST(temperature AS DOUBLE) - day_mean) > 3 * day_std
+"""
+
+POLLING_GAP_REPORT_SQL = """
+WITH h AS (
+  SELECT DISTINCT city_id, (epoch_us(data_received_timestamp_utc) - 1756684800000000) // 3600000000 AS h
+  FROM raw_weather
+  WHERE city_id IS NOT NULL AND epoch_us(data_received_timestamp_utc) >= 1756684800000000
+    AND epoch_us(data_received_timestamp_utc) < 1759276800000000
+),
+e AS (
+  SELECT city_id, h, coalesce(lag(h) OVER (PARTITION BY city_id ORDER BY h), -1) AS prev FROM h
+  UNION ALL SELECT city_id, 720 AS h, max(h) AS prev FROM h GROUP BY city_id
+),
+g AS (SELECT city_id, h - prev - 1 AS len, prev + 1 AS start FROM e),
+n AS (SELECT city_id, count(*) AS covered FROM h GROUP BY city_id),
+m AS (SELECT city_id, max(len) AS longest FROM g GROUP BY city_id),
+s AS (SELECT g.city_id, min(start) AS start FROM g JOIN m ON g.city_id = m.city_id AND g.len = m.longest
+      GROUP BY g.city_id)
+SELECT n.city_id, CAST(720 - covered AS INTEGER) AS missing_hours, CAST(longest AS INTEGER) AS longest_gap_hours,
+  CASE WHEN longest > 0 THEN make_timestamp((1756684800 + start * 3600) * 1000000) END AS longest_gap_start
+FROM n JOIN m USING (city_id) JOIN s USING (city_id)
+"""
+
+FACT_DRIFT_REPORT_SQL = f"""
+WITH n AS ({WEATHER_FACTS_3H_SQL}),
+s AS (SELECT country, city_name, {_naive("record_date")} AS record_date, avg_temp, avg_humidity,
+        maj_weather_description, avg_wind_speed, avg_visibility, is_dark FROM weather_facts_3h_stored),
+j AS (
+  SELECT coalesce(s.country, n.country) AS country, coalesce(s.city_name, n.city_name) AS city_name,
+    coalesce(s.record_date, n.record_date) AS record_date, s.country IS NOT NULL AS in_s, n.country IS NOT NULL AS in_n,
+    list_filter([
+      CASE WHEN s.avg_temp IS DISTINCT FROM n.avg_temp THEN 'avg_temp' END,
+      CASE WHEN s.avg_humidity IS DISTINCT FROM n.avg_humidity THEN 'avg_humidity' END,
+      CASE WHEN s.maj_weather_description IS DISTINCT FROM n.maj_weather_description
+           THEN 'maj_weather_description' END,
+      CASE WHEN s.avg_wind_speed IS DISTINCT FROM n.avg_wind_speed THEN 'avg_wind_speed' END,
+      CASE WHEN s.avg_visibility IS DISTINCT FROM n.avg_visibility THEN 'avg_visibility' END,
+      CASE WHEN s.is_dark IS DISTINCT FROM n.is_dark THEN 'is_dark' END], lambda x: x IS NOT NULL) AS changed
+  FROM s FULL JOIN n ON s.country = n.country AND s.city_name = n.city_name AND s.record_date = n.record_date
+)
+SELECT country, city_name, record_date,
+  CASE WHEN NOT in_n THEN 'only_stored' WHEN NOT in_s THEN 'only_new' ELSE 'changed' END AS status,
+  CASE WHEN in_s AND in_n THEN changed ELSE []::VARCHAR[] END AS changed_columns
+FROM j WHERE NOT (in_s AND in_n) OR len(changed) > 0
+"""

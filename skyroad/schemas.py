@@ -11,52 +11,57 @@ from pyspark.sql import types as T
 MEASURE = T.DecimalType(18, 6)
 LATITUDE = T.DecimalType(10, 8)
 LONGITUDE = T.DecimalType(11, 8)
+S, L, I, B, TS, D = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.TimestampType(), T.DateType()
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def dec(precision: int, scale: int) -> T.DecimalType:
+    return T.DecimalType(precision, scale)
+
+
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A struct type from (name, type) pairs, all nullable."""
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
 # Stored API responses: one JSON body per fetch plus what the fetcher knew.
-WEATHER_ENVELOPE = _struct("fetch_id BIGINT, city STRING, fetched_at TIMESTAMP, payload STRING")
-TRAFFIC_ENVELOPE = _struct(
-    "fetch_id BIGINT, city STRING, point STRING, fetched_at TIMESTAMP, payload STRING"
-)
+WEATHER_ENVELOPE = struct(("fetch_id", L), ("city", S), ("fetched_at", TS), ("payload", S))
+TRAFFIC_ENVELOPE = struct(("fetch_id", L), ("city", S), ("point", S), ("fetched_at", TS), ("payload", S))
+
+UNPARSED_FIELD = "_unparsed"
 
 # The parts of the weather service's JSON body the jobs read. The last field
 # receives bodies that do not parse as a JSON object.
-WEATHER_PAYLOAD = _struct(
-    "name STRING, id BIGINT, dt BIGINT, visibility INT, "
-    "coord STRUCT<lon: DECIMAL(18,6), lat: DECIMAL(18,6)>, "
-    "main STRUCT<temp: DECIMAL(18,6), feels_like: DECIMAL(18,6), temp_min: DECIMAL(18,6), "
-    "temp_max: DECIMAL(18,6), pressure: INT, humidity: INT, sea_level: INT, grnd_level: INT>, "
-    "weather ARRAY<STRUCT<id: INT, main: STRING, description: STRING, icon: STRING>>, "
-    "wind STRUCT<speed: DECIMAL(18,6), deg: INT, gust: DECIMAL(18,6)>, "
-    "clouds STRUCT<`all`: INT>, "
-    "sys STRUCT<country: STRING, sunrise: BIGINT, sunset: BIGINT>, "
-    "_unparsed STRING"
+WEATHER_PAYLOAD = struct(
+    ("name", S), ("id", L), ("dt", L), ("visibility", I),
+    ("coord", struct(("lon", MEASURE), ("lat", MEASURE))),
+    ("main", struct(("temp", MEASURE), ("feels_like", MEASURE), ("temp_min", MEASURE), ("temp_max", MEASURE),
+                    ("pressure", I), ("humidity", I), ("sea_level", I), ("grnd_level", I))),
+    ("weather", T.ArrayType(struct(("id", I), ("main", S), ("description", S), ("icon", S)))),
+    ("wind", struct(("speed", MEASURE), ("deg", I), ("gust", MEASURE))),
+    ("clouds", struct(("all", I))),
+    ("sys", struct(("country", S), ("sunrise", L), ("sunset", L))),
+    (UNPARSED_FIELD, S),
 )
 
 # The traffic flow service's body.
-TRAFFIC_PAYLOAD = _struct(
-    "flowSegmentData STRUCT<frc: STRING, currentSpeed: DECIMAL(18,6), freeFlowSpeed: DECIMAL(18,6), "
-    "currentTravelTime: DECIMAL(18,6), freeFlowTravelTime: DECIMAL(18,6), confidence: DECIMAL(18,6), "
-    "roadClosure: BOOLEAN, coordinates: STRUCT<coordinate: ARRAY<STRUCT<latitude: DECIMAL(10,8), "
-    "longitude: DECIMAL(11,8)>>>>, "
-    "_unparsed STRING"
+TRAFFIC_PAYLOAD = struct(
+    ("flowSegmentData", struct(
+        ("frc", S), ("currentSpeed", MEASURE), ("freeFlowSpeed", MEASURE), ("currentTravelTime", MEASURE),
+        ("freeFlowTravelTime", MEASURE), ("confidence", MEASURE), ("roadClosure", B),
+        ("coordinates", struct(("coordinate", T.ArrayType(struct(("latitude", LATITUDE), ("longitude", LONGITUDE)))))),
+    )),
+    (UNPARSED_FIELD, S),
 )
 
-UNPARSED_FIELD = "_unparsed"
-
 # Weather staging table, in landing-file column order.
-RAW_WEATHER = _struct(
-    "city_name STRING, city_id BIGINT, lon DECIMAL(18,6), lat DECIMAL(18,6), "
-    "temperature DECIMAL(18,6), feels_like DECIMAL(18,6), temp_min DECIMAL(18,6), temp_max DECIMAL(18,6), "
-    "pressure INT, humidity INT, sea_level INT, grnd_level INT, "
-    "weather_id INT, weather_main STRING, weather_description STRING, weather_icon STRING, "
-    "wind_speed DECIMAL(18,6), wind_deg INT, wind_gust DECIMAL(18,6), clouds_all INT, visibility INT, "
-    "country STRING, sunrise_utc TIMESTAMP, sunset_utc TIMESTAMP, "
-    "data_received_timestamp_utc TIMESTAMP, extraction_timestamp_utc TIMESTAMP"
+RAW_WEATHER = struct(
+    ("city_name", S), ("city_id", L), ("lon", MEASURE), ("lat", MEASURE),
+    ("temperature", MEASURE), ("feels_like", MEASURE), ("temp_min", MEASURE), ("temp_max", MEASURE),
+    ("pressure", I), ("humidity", I), ("sea_level", I), ("grnd_level", I),
+    ("weather_id", I), ("weather_main", S), ("weather_description", S), ("weather_icon", S),
+    ("wind_speed", MEASURE), ("wind_deg", I), ("wind_gust", MEASURE), ("clouds_all", I), ("visibility", I),
+    ("country", S), ("sunrise_utc", TS), ("sunset_utc", TS),
+    ("data_received_timestamp_utc", TS), ("extraction_timestamp_utc", TS),
 )
 RAW_WEATHER_COLUMNS = [f.name for f in RAW_WEATHER.fields]
 
@@ -69,39 +74,37 @@ WEATHER_STRING_LIMITS = {
     "country": 5,
 }
 
-RAW_TRAFFIC = _struct(
-    "id STRING, city STRING, frc STRING, currentspeed DECIMAL(18,6), freeflowspeed DECIMAL(18,6), "
-    "currenttraveltime DECIMAL(18,6), freeflowtraveltime DECIMAL(18,6), confidence DECIMAL(18,6), "
-    "roadclosure BOOLEAN, extraction_timestamp_utc TIMESTAMP"
+RAW_TRAFFIC = struct(
+    ("id", S), ("city", S), ("frc", S), ("currentspeed", MEASURE), ("freeflowspeed", MEASURE),
+    ("currenttraveltime", MEASURE), ("freeflowtraveltime", MEASURE), ("confidence", MEASURE),
+    ("roadclosure", B), ("extraction_timestamp_utc", TS),
 )
 RAW_TRAFFIC_COLUMNS = [f.name for f in RAW_TRAFFIC.fields]
 TRAFFIC_STRING_LIMITS = {"city": 255, "frc": 10}
 
-RAW_COORD = _struct(
-    "latitude DECIMAL(10,8), longitude DECIMAL(11,8), extraction_timestamp_utc TIMESTAMP, "
-    "traffic_data_id STRING"
+RAW_COORD = struct(
+    ("latitude", LATITUDE), ("longitude", LONGITUDE), ("extraction_timestamp_utc", TS), ("traffic_data_id", S),
 )
 RAW_COORD_COLUMNS = [f.name for f in RAW_COORD.fields]
 
-WEATHER_FACTS_3H = _struct(
-    "country STRING, city_name STRING, record_date TIMESTAMP, avg_temp DECIMAL(18,1), "
-    "avg_humidity DECIMAL(18,1), maj_weather_description STRING, avg_wind_speed DECIMAL(18,2), "
-    "avg_visibility DECIMAL(18,1), load_timestamp TIMESTAMP, is_dark INT"
+WEATHER_FACTS_3H = struct(
+    ("country", S), ("city_name", S), ("record_date", TS), ("avg_temp", dec(18, 1)), ("avg_humidity", dec(18, 1)),
+    ("maj_weather_description", S), ("avg_wind_speed", dec(18, 2)), ("avg_visibility", dec(18, 1)),
+    ("load_timestamp", TS), ("is_dark", I),
 )
 WEATHER_FACTS_3H_KEY = ["country", "city_name", "record_date"]
 
-WEATHER_FACTS_DAILY = _struct(
-    "country STRING, city_name STRING, record_date DATE, avg_temp DECIMAL(18,1), "
-    "min_temp DECIMAL(18,6), max_temp DECIMAL(18,6), avg_humidity INT, avg_wind_speed DECIMAL(18,2), "
-    "avg_visibility INT, load_timestamp TIMESTAMP"
+WEATHER_FACTS_DAILY = struct(
+    ("country", S), ("city_name", S), ("record_date", D), ("avg_temp", dec(18, 1)), ("min_temp", MEASURE),
+    ("max_temp", MEASURE), ("avg_humidity", I), ("avg_wind_speed", dec(18, 2)), ("avg_visibility", I),
+    ("load_timestamp", TS),
 )
 WEATHER_FACTS_DAILY_KEY = ["country", "city_name", "record_date"]
 
-TRAFFIC_FACTS = _struct(
-    "city STRING, frc STRING, avg_speed DECIMAL(18,1), avg_freeflowspeed DECIMAL(18,1), "
-    "avg_traveltime DECIMAL(18,1), avg_confidence DECIMAL(18,6), road_closure_occurances INT, "
-    "rough_latitude DECIMAL(18,3), rough_longitude DECIMAL(18,3), load_timestamp TIMESTAMP, "
-    "record_date TIMESTAMP"
+TRAFFIC_FACTS = struct(
+    ("city", S), ("frc", S), ("avg_speed", dec(18, 1)), ("avg_freeflowspeed", dec(18, 1)),
+    ("avg_traveltime", dec(18, 1)), ("avg_confidence", MEASURE), ("road_closure_occurances", I),
+    ("rough_latitude", dec(18, 3)), ("rough_longitude", dec(18, 3)), ("load_timestamp", TS), ("record_date", TS),
 )
 TRAFFIC_FACTS_KEY = ["city", "frc", "rough_latitude", "rough_longitude", "load_timestamp", "record_date"]
 TRAFFIC_SEGMENT = ["city", "frc", "rough_latitude", "rough_longitude"]
