@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroad.functions import time_bucket, truncated_avg, utc_date, utc_hour
+from skyroad.operators.quantiles import rank_quantiles
 from skyroad.operators.sequence import number_within
 from skyroad.plans.traffic_facts import distinct_rows, segment_readings
 from skyroad.plans.weather_facts import (
@@ -79,11 +80,8 @@ def segment_speed_profile(readings: DataFrame, coords: DataFrame) -> DataFrame:
 
 def median_speed_by_segment(readings: DataFrame, coords: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per segment: exact count and approximate median of current speed."""
-    placed = segment_readings(readings, coords).filter(F.col("currentspeed").isNotNull())
-    return placed.groupBy(*TRAFFIC_SEGMENT).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col("currentspeed").cast("double"), 0.5, accuracy).cast("double").alias("median_speed"),
-    )
+    placed = segment_readings(readings, coords)
+    return rank_quantiles(placed, TRAFFIC_SEGMENT, "currentspeed", [0.5], ["median_speed"], accuracy=accuracy)
 
 
 def closure_episodes(readings: DataFrame, coords: DataFrame) -> DataFrame:

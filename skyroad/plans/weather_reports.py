@@ -21,6 +21,7 @@ from skyroad.functions import (
     truncated_avg,
     utc_date,
 )
+from skyroad.operators.quantiles import rank_quantiles
 from skyroad.operators.ranking import competition_rank
 from skyroad.operators.sequence import number_within
 from skyroad.plans.weather_facts import (
@@ -124,18 +125,12 @@ def extraction_lag_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFram
     """Per city id: approximate median and 95th percentile of the fetch delay.
 
     ``percentile_approx`` keeps a mergeable sketch per task, so the rank error
-    stays within ``1/accuracy`` of the row count whatever the city's size.
+    stays within ``1/accuracy`` of the row count whatever the city's size;
+    repeated rows (tied lags) are handled by :func:`rank_quantiles`.
     """
     lag = (F.unix_micros(F.col(EXTRACTED)) - F.unix_micros(F.col(OBSERVED))) / F.lit(1_000_000.0)
-    q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
-    return (
-        _lagged(raw)
-        .filter(F.col("city_id").isNotNull())
-        .groupBy("city_id")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select("city_id", "n", F.col("q")[0].cast("double").alias("p50_lag_s"),
-                F.col("q")[1].cast("double").alias("p95_lag_s"))
-    )
+    lags = _lagged(raw).filter(F.col("city_id").isNotNull()).select("city_id", lag.alias("lag"))
+    return rank_quantiles(lags, ["city_id"], "lag", [0.5, 0.95], ["p50_lag_s", "p95_lag_s"], accuracy=accuracy)
 
 
 def distinct_observations_per_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
