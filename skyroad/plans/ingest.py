@@ -337,3 +337,39 @@ SELECT source, fetch_id, kind, city || '_' || kind || '_' || strftime(make_times
   AS label
 FROM (SELECT * FROM w UNION ALL SELECT * FROM t)
 """
+
+
+def payload_scan_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored weather and traffic responses as one table with their source and fetch time."""
+    weather = read_table(spark, tables_dir, "weather_payloads").select(
+        F.lit("weather").alias("source"), "fetch_id", "city", "fetched_at", "payload")
+    traffic = read_table(spark, tables_dir, "traffic_payloads").select(
+        F.lit("traffic").alias("source"), "fetch_id", "city", "fetched_at", "payload")
+    return weather.unionByName(traffic)
+
+
+def staging_append_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_RUN_TS) -> DataFrame:
+    """Stage the stored weather responses as two batches and read the staging table back.
+
+    Two batches carrying the same rows both stay: staging keeps repeated
+    observations, while a rerun of one batch replaces only that batch.
+    """
+    from skyroad.session import work_dir
+
+    work = work_dir(spark, "staging-append")
+    payloads = tables_dir.rstrip("/") + "/weather_payloads.parquet"
+    for batch in ("first", "second", "second"):
+        weather_hourly_ingest_job(spark, payloads, f"{work}/staging", f"{work}/quarantine", run_ts, batch)
+    return read_staging(spark, f"{work}/staging", "weather")
+
+
+def parent_child_load_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_RUN_TS) -> DataFrame:
+    """Stage stored traffic responses as readings and vertices; readings joined to vertices."""
+    from skyroad.session import work_dir
+
+    work = work_dir(spark, "parent-child")
+    payloads = tables_dir.rstrip("/") + "/traffic_payloads.parquet"
+    traffic_hourly_ingest_job(spark, payloads, f"{work}/readings", f"{work}/vertices", f"{work}/quarantine", run_ts)
+    readings = read_staging(spark, f"{work}/readings", "traffic")
+    vertices = read_staging(spark, f"{work}/vertices", "coord").drop("extraction_timestamp_utc")
+    return readings.join(vertices, F.col("id") == F.col("traffic_data_id"), "inner")

@@ -204,3 +204,16 @@ SELECT r.id, r.city, r.frc, make_timestamp(epoch_us(r.extraction_timestamp_utc))
   r.currentspeed, r.roadclosure, c.rough_latitude, c.rough_longitude, c.vertex_count
 FROM (SELECT DISTINCT * FROM raw_traffic) r JOIN c ON r.id = c.traffic_data_id
 """
+
+
+def reading_coord_join_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct reading with each of its distinct vertices (one-to-many).
+
+    Both sides are de-duplicated first, so a replayed reading does not
+    multiply with its replayed vertices; readings without a vertex drop out.
+    """
+    prepare(spark)
+    readings = distinct_rows(read_table(spark, tables_dir, "raw_traffic"))
+    vertices = distinct_rows(read_table(spark, tables_dir, "raw_coord")).withColumnRenamed(
+        "extraction_timestamp_utc", "vertex_extraction_timestamp_utc")
+    return readings.join(vertices, F.col("id") == F.col("traffic_data_id"), "inner")

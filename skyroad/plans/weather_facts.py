@@ -240,3 +240,95 @@ SELECT country, city_name, d AS record_date,
   TIMESTAMP '2025-10-05 00:00:00' AS load_timestamp
 FROM sums
 """
+
+
+# -- the rollup's building blocks as queries -----------------------------------------------
+
+# A logical day used by the single-day examples; any UTC date works.
+EXAMPLE_DAY = "2025-09-14"
+
+
+def logical_day_rows_run(spark: SparkSession, tables_dir: str, ds: str = EXAMPLE_DAY) -> DataFrame:
+    """Staging rows observed on one UTC day; the range reaches the Parquet scan."""
+    prepare(spark)
+    raw = read_table(spark, tables_dir, "raw_weather")
+    return raw.filter(day_range_filter("data_received_timestamp_utc", ds))
+
+
+def bucket_rows(raw: DataFrame) -> DataFrame:
+    """Keyed staging rows with their 3-hour bucket as ``record_date``."""
+    return _keyed_rows(raw, None).withColumn("record_date", time_bucket("data_received_timestamp_utc", 3))
+
+
+def weather_metrics_3h(raw: DataFrame) -> DataFrame:
+    """Per bucket: truncated means and the latest sun times, without the majority."""
+    return bucket_rows(raw).groupBy(*CITY_KEY, "record_date").agg(
+        truncated_avg("temperature", 1).alias("avg_temp"),
+        truncated_avg("humidity", 1).alias("avg_humidity"),
+        truncated_avg("wind_speed", 2).alias("avg_wind_speed"),
+        truncated_avg("visibility", 1).alias("avg_visibility"),
+        F.max("sunrise_utc").alias("sunrise_utc"),
+        F.max("sunset_utc").alias("sunset_utc"),
+    )
+
+
+def weather_metrics_3h_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """3-hour metrics per city and bucket."""
+    prepare(spark)
+    return weather_metrics_3h(read_table(spark, tables_dir, "raw_weather"))
+
+
+def majority_description_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Majority weather description per city and 3-hour bucket (NULL a candidate)."""
+    from skyroad.operators.ranking import majority_value
+
+    prepare(spark)
+    rows = bucket_rows(read_table(spark, tables_dir, "raw_weather"))
+    return majority_value(rows, [*CITY_KEY, "record_date"], "weather_description")
+
+
+def description_count_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed staging row with the number of rows sharing its bucket and description.
+
+    Counts are an aggregate joined back on the key instead of a window over
+    raw rows, so adaptive execution can split a hot city's join partitions.
+    """
+    prepare(spark)
+    rows = bucket_rows(read_table(spark, tables_dir, "raw_weather"))
+    key = [*CITY_KEY, "record_date", "weather_description"]
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("desc_count"))
+    match = [rows[k].eqNullSafe(counts[k]) for k in key]
+    return rows.join(counts, match).select(rows["*"], counts["desc_count"])
+
+
+def distinct_on_description_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-1 description per bucket by count, the ``DISTINCT ON`` shape.
+
+    Rows are counted first, so the per-bucket ordering only sees one row per
+    (bucket, description).
+    """
+    from skyroad.operators.ranking import first_per_key
+
+    prepare(spark)
+    rows = bucket_rows(read_table(spark, tables_dir, "raw_weather"))
+    key = [*CITY_KEY, "record_date"]
+    counted = rows.groupBy(*key, "weather_description").agg(F.count(F.lit(1)).alias("desc_count"))
+    order = [F.col("desc_count").desc(), F.col("weather_description").isNull(), F.col("weather_description")]
+    return first_per_key(counted, key, order).withColumnRenamed("weather_description", "maj_weather_description")
+
+
+def metrics_majority_join_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics joined to the majority on (country, city, bucket); NULL keys drop out."""
+    metrics = weather_metrics_3h_run(spark, tables_dir)
+    majority = majority_description_run(spark, tables_dir)
+    return metrics.join(majority, [*CITY_KEY, "record_date"], "inner")
+
+
+def complete_days_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows of city-days whose 23 o'clock fetch has landed."""
+    prepare(spark)
+    raw = read_table(spark, tables_dir, "raw_weather")
+    ext = F.col("extraction_timestamp_utc")
+    done = raw.filter(F.hour(ext) == 23).select("country", "city_name", F.to_date(ext).alias("_day")).distinct()
+    rows = raw.withColumn("_day", utc_date("data_received_timestamp_utc"))
+    return rows.join(done, ["country", "city_name", "_day"], "left_semi").drop("_day")

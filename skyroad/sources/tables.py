@@ -42,3 +42,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The whole table, unordered, as a dashboard reads it."""
     return read_table(spark, folder, name)
+
+
+def raw_weather_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather staging table, whole, as the weather dashboard loads it."""
+    return table_scan(spark, folder, "raw_weather")
