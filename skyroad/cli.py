@@ -1,6 +1,7 @@
 """Command-line entry points: one subcommand per job.
 
-Run with ``spark-submit -m skyroad <job> ...`` or ``python -m skyroad <job> ...``;
+Run with ``spark-submit --py-files skyroad.zip skyroad/cli.py <job> ...`` or
+``python -m skyroad <job> ...``;
 the session comes from the submitting environment (master, shared
 ``spark.checkpoint.dir``). A scheduler passes the logical day ``--ds`` and the
 run's timestamp ``--run-ts``; reruns with the same arguments rewrite the same
@@ -23,7 +24,10 @@ from skyroad.streaming.common import run_available
 
 
 def _staging(spark: SparkSession, path: str, columns: list[str]):
-    return spark.read.parquet(path).select(*columns)
+    """A staging table; its day partition column, if any, stays for pruning."""
+    table = spark.read.parquet(path)
+    days = [c for c in ("obs_date", "ext_date") if c in table.columns]
+    return table.select(*columns, *days)
 
 
 def _parser() -> argparse.ArgumentParser:

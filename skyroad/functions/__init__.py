@@ -19,6 +19,7 @@ from skyroad.functions.payload import (
 )
 from skyroad.functions.temporal import (
     batch_label,
+    day_partition_filter,
     day_range_filter,
     day_start,
     epoch_to_timestamp,
@@ -31,6 +32,7 @@ from skyroad.functions.temporal import (
 
 __all__ = [
     "batch_label",
+    "day_partition_filter",
     "day_range_filter",
     "day_start",
     "decimal_trunc",

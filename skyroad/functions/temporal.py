@@ -79,6 +79,18 @@ def day_range_filter(ts: Column | str, ds: str | dt.date | None) -> Column:
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
+def day_partition_filter(df, partition: str, ds: str | dt.date | None):
+    """Keep the day ``ds`` of a table partitioned by a UTC date column, if it has one.
+
+    Staging tables written by the ingest jobs carry such a column; filtering
+    on it lets Spark skip every other day's folder before opening a file.
+    """
+    if ds is None or partition not in df.columns:
+        return df
+    day = ds if isinstance(ds, dt.date) else dt.date.fromisoformat(str(ds))
+    return df.filter(F.col(partition) == F.lit(day))
+
+
 def batch_label(city: Column | str, kind: str, ts: Column | str) -> Column:
     """Landing-file stem ``<city>_<kind>_<yyyyMMdd_HHmmss>_UTC``.
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroad.session import ensure_checkpoint_dir
+
 
 def membership_components(
     members: DataFrame,
@@ -29,6 +31,7 @@ def membership_components(
     linked. Returns ``node, component``. Nodes are compared in the column's
     natural order (binary order for strings).
     """
+    ensure_checkpoint_dir(members.sparkSession)
     edges = members.select(F.col(node).alias("n"), *[F.col(g) for g in group]).distinct().checkpoint(eager=True)
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     for _ in range(max_rounds):

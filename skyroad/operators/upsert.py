@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroad.operators.quality import primary_key_check
+from skyroad.session import ensure_checkpoint_dir
 from skyroad.sources.sinks import overwrite_partitions, path_exists
 
 
@@ -91,6 +92,7 @@ def upsert_partitions(
         merged = fact_upsert(stored.select(*columns, partition_name), new_rows, keys)
     else:
         merged = new_rows
+    ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, table_path, [partition_name])
     return days

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroad.functions import (
+    day_partition_filter,
     day_range_filter,
     day_start,
     exact_sum,
@@ -80,12 +81,13 @@ def segment_readings(readings: DataFrame, coords: DataFrame, ds: str | dt.date |
     """
     ts = F.col("extraction_timestamp_utc")
     keep = F.col("city").isNotNull() & F.col("frc").isNotNull() & day_range_filter(ts, ds)
-    r = distinct_rows(readings.filter(keep))
+    r = distinct_rows(day_partition_filter(readings.filter(keep), "ext_date", ds))
     v = coords
     if ds is not None:
         # Vertices carry their reading's extraction time, so the day filter
         # applies to both sides of the join and prunes both scans.
-        v = coords.filter(day_range_filter(F.col("extraction_timestamp_utc"), ds))
+        v = day_partition_filter(coords.filter(day_range_filter(F.col("extraction_timestamp_utc"), ds)),
+                                 "ext_date", ds)
     centroids = segment_centroid(v)
     return r.join(centroids, F.col("id") == F.col("traffic_data_id"), "inner").drop("traffic_data_id")
 

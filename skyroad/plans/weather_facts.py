@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyroad import schemas
 from skyroad.functions import (
+    day_partition_filter,
     day_range_filter,
     exact_sum,
     rounded_avg,
@@ -33,6 +34,8 @@ from skyroad.sources.tables import read_table
 BACKFILL_RUN_TS = "2025-10-05 00:00:00"
 
 CITY_KEY = ["country", "city_name"]
+# Day partition column of staging tables written by the ingest jobs.
+STAGING_DAY_PARTITION = "obs_date"
 FACT_MEASURES_3H = [
     "avg_temp",
     "avg_humidity",
@@ -65,12 +68,13 @@ def daylight_phase(t: Column, sunrise: Column, sunset: Column) -> Column:
 
 def _keyed_rows(raw: DataFrame, ds: str | dt.date | None) -> DataFrame:
     ts = F.col("data_received_timestamp_utc")
-    return raw.filter(
+    rows = raw.filter(
         F.col("country").isNotNull()
         & F.col("city_name").isNotNull()
         & ts.isNotNull()
         & day_range_filter(ts, ds)
     )
+    return day_partition_filter(rows, STAGING_DAY_PARTITION, ds)
 
 
 def weather_facts_3h(raw: DataFrame, run_ts=BACKFILL_RUN_TS, ds: str | dt.date | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from skyroad.plans.refresh import FACT_TABLES, PARTITION
 from skyroad.plans.traffic_facts import traffic_facts
 from skyroad.plans.weather_facts import key_violations, weather_facts_3h, weather_facts_daily
 from skyroad.sources.sinks import overwrite_partitions, path_exists
+from skyroad.session import ensure_checkpoint_dir
 from skyroad.streaming.common import file_stream, prepare_streaming
 
 OBSERVED = "data_received_timestamp_utc"
@@ -126,6 +127,7 @@ def start_traffic_stream_rollup(
                                 if path_exists(spark, path) else None)
             if staged["readings"] is None or staged["vertices"] is None:
                 return
+            ensure_checkpoint_dir(spark)
             facts = traffic_facts(staged["readings"], staged["vertices"], _now())
             snapshot = facts.withColumn(PARTITION, F.to_date("record_date")).withColumn(
                 SNAPSHOT, F.date_format("load_timestamp", "yyyyMMddHHmmss")
