@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +73,26 @@ def upsert_partitions(
 ) -> list:
     """Upsert ``updates`` into the table at ``table_path``; returns the partitions written.
 
-    Keys are checked first and nothing is written when they break. The merged
-    partitions are checkpointed to the shared checkpoint folder before the
-    overwrite, so the write never reads the files it replaces and a lost
-    executor recomputes from the checkpoint rather than from a half-replaced
-    table.
+    The new rows are computed once and kept (memory, spilling to disk); the
+    key check, the list of touched days and the merge all read that copy
+    instead of rescanning staging for the rollup. Keys are checked first and
+    nothing is written when they break. The merged partitions are
+    checkpointed too before the overwrite, so the write never reads the files
+    it replaces and a lost executor recomputes from the checkpoint rather
+    than from a half-replaced table.
     """
-    require_clean_keys(updates, keys, null_keys)
-    new_rows = updates.select(*columns).withColumn(partition_name, partition_col)
+    ensure_checkpoint_dir(spark)
+    new_rows = updates.select(*columns).withColumn(partition_name, partition_col).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge_and_write(spark, new_rows, table_path, keys, partition_name, columns, null_keys)
+    finally:
+        new_rows.unpersist()
+
+
+def _merge_and_write(spark: SparkSession, new_rows: DataFrame, table_path: str, keys: Sequence[str],
+                     partition_name: str, columns: Sequence[str], null_keys: bool) -> list:
+    require_clean_keys(new_rows, keys, null_keys)
     days = touched_partitions(new_rows, F.col(partition_name))
     if not days:
         return []
@@ -92,7 +105,6 @@ def upsert_partitions(
         merged = fact_upsert(stored.select(*columns, partition_name), new_rows, keys)
     else:
         merged = new_rows
-    ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, table_path, [partition_name])
     return days
