@@ -373,3 +373,11 @@ def parent_child_load_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_
     readings = read_staging(spark, f"{work}/readings", "traffic")
     vertices = read_staging(spark, f"{work}/vertices", "coord").drop("extraction_timestamp_utc")
     return readings.join(vertices, F.col("id") == F.col("traffic_data_id"), "inner")
+
+PAYLOAD_SCAN_SQL = """
+SELECT 'weather' AS source, fetch_id, city, make_timestamp(epoch_us(fetched_at)) AS fetched_at, payload
+FROM weather_payloads
+UNION ALL
+SELECT 'traffic' AS source, fetch_id, city, make_timestamp(epoch_us(fetched_at)) AS fetched_at, payload
+FROM traffic_payloads
+"""

@@ -219,3 +219,11 @@ def reading_coord_join_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     vertices = distinct_rows(read_table(spark, tables_dir, "raw_coord")).withColumnRenamed(
         "extraction_timestamp_utc", "vertex_extraction_timestamp_utc")
     return readings.join(vertices, F.col("id") == F.col("traffic_data_id"), "inner")
+
+READING_COORD_JOIN_SQL = """
+SELECT r.id, r.city, r.frc, r.currentspeed, r.freeflowspeed, r.currenttraveltime, r.freeflowtraveltime,
+  r.confidence, r.roadclosure, make_timestamp(epoch_us(r.extraction_timestamp_utc)) AS extraction_timestamp_utc,
+  v.latitude, v.longitude, make_timestamp(epoch_us(v.extraction_timestamp_utc)) AS vertex_extraction_timestamp_utc,
+  v.traffic_data_id
+FROM (SELECT DISTINCT * FROM raw_traffic) r JOIN (SELECT DISTINCT * FROM raw_coord) v ON r.id = v.traffic_data_id
+"""

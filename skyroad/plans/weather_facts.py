@@ -335,4 +335,82 @@ def complete_days_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     ext = F.col("extraction_timestamp_utc")
     done = raw.filter(F.hour(ext) == 23).select("country", "city_name", F.to_date(ext).alias("_day")).distinct()
     rows = raw.withColumn("_day", utc_date("data_received_timestamp_utc"))
-    return rows.join(done, ["country", "city_name", "_day"], "left_semi").drop("_day")
+    return rows.join(done, ["country", "city_name", "_day"], "left_semi").select(*raw.columns)
+
+
+def _weather_sql_columns() -> str:
+    return ", ".join(f"make_timestamp(epoch_us({c})) AS {c}" if c.endswith("_utc") else c
+                     for c in schemas.RAW_WEATHER_COLUMNS)
+
+
+# DuckDB statements of the building-block queries, used by the tests.
+LOGICAL_DAY_ROWS_SQL = f"""
+SELECT {_weather_sql_columns()} FROM raw_weather
+WHERE epoch_us(data_received_timestamp_utc) >= 1757808000000000
+  AND epoch_us(data_received_timestamp_utc) < 1757894400000000
+"""
+
+TABLE_SCAN_SQL = f"SELECT {_weather_sql_columns()} FROM raw_weather"
+
+WEATHER_METRICS_3H_SQL = """
+WITH rows AS (
+  SELECT *, epoch_us(data_received_timestamp_utc) - epoch_us(data_received_timestamp_utc) % 10800000000 AS b_us
+  FROM raw_weather
+  WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+)
+SELECT country, city_name, make_timestamp(b_us) AS record_date,
+  CAST(sum(CAST(CAST(temperature AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(temperature) * 1000000)
+    AS DECIMAL(18,1)) / 10 AS avg_temp,
+  CAST(sum(CAST(humidity AS HUGEINT)) * 10 // count(humidity) AS DECIMAL(18,1)) / 10 AS avg_humidity,
+  CAST(sum(CAST(CAST(wind_speed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 100 // (count(wind_speed) * 1000000)
+    AS DECIMAL(18,2)) / 100 AS avg_wind_speed,
+  CAST(sum(CAST(visibility AS HUGEINT)) * 10 // count(visibility) AS DECIMAL(18,1)) / 10 AS avg_visibility,
+  make_timestamp(epoch_us(max(sunrise_utc))) AS sunrise_utc,
+  make_timestamp(epoch_us(max(sunset_utc))) AS sunset_utc
+FROM rows GROUP BY country, city_name, b_us
+"""
+
+MAJORITY_DESCRIPTION_SQL = """
+WITH c AS (
+  SELECT country, city_name,
+    make_timestamp(epoch_us(data_received_timestamp_utc) - epoch_us(data_received_timestamp_utc) % 10800000000)
+      AS record_date,
+    weather_description, count(*) AS n
+  FROM raw_weather
+  WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+  GROUP BY ALL
+)
+SELECT country, city_name, record_date, weather_description AS maj_weather_description FROM c
+QUALIFY row_number() OVER (PARTITION BY country, city_name, record_date
+                           ORDER BY n DESC, weather_description IS NULL, weather_description) = 1
+"""
+
+DISTINCT_ON_DESCRIPTION_SQL = """
+WITH c AS (
+  SELECT country, city_name,
+    make_timestamp(epoch_us(data_received_timestamp_utc) - epoch_us(data_received_timestamp_utc) % 10800000000)
+      AS record_date,
+    weather_description, count(*) AS desc_count
+  FROM raw_weather
+  WHERE country IS NOT NULL AND city_name IS NOT NULL AND data_received_timestamp_utc IS NOT NULL
+  GROUP BY ALL
+)
+SELECT country, city_name, record_date, weather_description AS maj_weather_description, desc_count FROM c
+QUALIFY row_number() OVER (PARTITION BY country, city_name, record_date
+                           ORDER BY desc_count DESC, weather_description IS NULL, weather_description) = 1
+"""
+
+METRICS_MAJORITY_JOIN_SQL = f"""
+SELECT m.*, j.maj_weather_description
+FROM ({WEATHER_METRICS_3H_SQL}) m JOIN ({MAJORITY_DESCRIPTION_SQL}) j USING (country, city_name, record_date)
+"""
+
+COMPLETE_DAYS_SQL = f"""
+WITH done AS (
+  SELECT DISTINCT country, city_name, CAST(make_timestamp(epoch_us(extraction_timestamp_utc)) AS DATE) AS d
+  FROM raw_weather WHERE hour(make_timestamp(epoch_us(extraction_timestamp_utc))) = 23
+)
+SELECT {_weather_sql_columns()} FROM raw_weather r
+WHERE EXISTS (SELECT 1 FROM done WHERE done.country = r.country AND done.city_name = r.city_name
+              AND done.d = CAST(make_timestamp(epoch_us(r.data_received_timestamp_utc)) AS DATE))
+"""
