@@ -84,10 +84,10 @@ def segment_readings(readings: DataFrame, coords: DataFrame, ds: str | dt.date |
     r = distinct_rows(day_partition_filter(readings.filter(keep), "ext_date", ds))
     v = coords
     if ds is not None:
-        # Vertices carry their reading's extraction time, so the day filter
-        # applies to both sides of the join and prunes both scans.
-        v = day_partition_filter(coords.filter(day_range_filter(F.col("extraction_timestamp_utc"), ds)),
-                                 "ext_date", ds)
+        # Vertices are matched to the day's readings by id rather than by
+        # their own timestamp, which dirty rows do not always share with
+        # their reading; the id list is one row per reading of the day.
+        v = coords.join(r.select(F.col("id").alias("traffic_data_id")).distinct(), "traffic_data_id", "left_semi")
     centroids = segment_centroid(v)
     return r.join(centroids, F.col("id") == F.col("traffic_data_id"), "inner").drop("traffic_data_id")
 

@@ -98,6 +98,9 @@ def start_traffic_stream_rollup(
     may arrive in any order and batches. Each touched day is recomputed from
     everything staged so far and written as a new snapshot partition
     ``(record_day, load_second)``; a replay in the same second replaces it.
+    Readings are read by day partition; their vertices are looked up by
+    reading id across the vertex staging table, so a vertex stamped with
+    another day still lands on its reading.
     """
     prepare_streaming(spark)
     readings = file_stream(spark, readings_path, schemas.RAW_TRAFFIC, "parquet", max_files_per_trigger)
@@ -111,24 +114,32 @@ def start_traffic_stream_rollup(
         try:
             day = F.to_date(EXTRACTED)
             tagged = batch.withColumn("ext_date", day).withColumn("batch_id", F.lit(batch_id))
+            readings_path, vertices_path = f"{staging_path}/readings", f"{staging_path}/vertices"
             overwrite_partitions(tagged.filter(F.col("kind") == "reading").select(
-                *schemas.RAW_TRAFFIC_COLUMNS, "ext_date", "batch_id"), f"{staging_path}/readings",
-                ["ext_date", "batch_id"])
+                *schemas.RAW_TRAFFIC_COLUMNS, "ext_date", "batch_id"), readings_path, ["ext_date", "batch_id"])
             overwrite_partitions(tagged.filter(F.col("kind") == "vertex").select(
-                *schemas.RAW_COORD_COLUMNS, "ext_date", "batch_id"), f"{staging_path}/vertices",
-                ["ext_date", "batch_id"])
-            days = [d for d in touched_partitions(batch, day) if d is not None]
-            if not days:
+                *schemas.RAW_COORD_COLUMNS, "ext_date", "batch_id"), vertices_path, ["ext_date", "batch_id"])
+            if not (path_exists(spark, readings_path) and path_exists(spark, vertices_path)):
                 return
-            staged = {}
-            for part, cols in (("readings", schemas.RAW_TRAFFIC_COLUMNS), ("vertices", schemas.RAW_COORD_COLUMNS)):
-                path = f"{staging_path}/{part}"
-                staged[part] = (spark.read.parquet(path).filter(F.col("ext_date").isin(days)).select(*cols)
-                                if path_exists(spark, path) else None)
-            if staged["readings"] is None or staged["vertices"] is None:
+            readings = spark.read.parquet(readings_path)
+            vertices = spark.read.parquet(vertices_path).select(*schemas.RAW_COORD_COLUMNS)
+            # Days to recompute: those of the batch's readings, and those of the
+            # staged readings the batch's vertices belong to, whatever the
+            # vertices' own timestamps say.
+            batch_ids = batch.filter(F.col("kind") == "vertex").select(F.col("traffic_data_id").alias("id"))
+            owners = readings.join(batch_ids.distinct(), "id", "left_semi")
+            days = {d for d in touched_partitions(batch.filter(F.col("kind") == "reading"), day) if d is not None}
+            days |= {d for d in touched_partitions(owners, F.col("ext_date")) if d is not None}
+            if not days:
                 return
+            day_readings = readings.filter(F.col("ext_date").isin(sorted(days))).select(*schemas.RAW_TRAFFIC_COLUMNS)
+            # A reading's vertices are found by id, so a vertex stamped with
+            # another day still counts toward its reading's centroid.
+            day_vertices = vertices.join(
+                day_readings.select(F.col("id").alias("traffic_data_id")).distinct(), "traffic_data_id", "left_semi"
+            )
             ensure_checkpoint_dir(spark)
-            facts = traffic_facts(staged["readings"], staged["vertices"], _now())
+            facts = traffic_facts(day_readings, day_vertices, _now())
             snapshot = facts.withColumn(PARTITION, F.to_date("record_date")).withColumn(
                 SNAPSHOT, F.date_format("load_timestamp", "yyyyMMddHHmmss")
             ).checkpoint(eager=True)
