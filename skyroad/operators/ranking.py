@@ -31,12 +31,6 @@ def majority_value(df: DataFrame, keys: Sequence[str], column: str, alias: str |
     return counted.groupBy(*keys).agg(majority_of(column, "_n").alias(alias or f"maj_{column}"))
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], column: str, name: str = "desc_count") -> DataFrame:
-    """Each row with the number of rows sharing its keys and ``column`` value."""
-    w = Window.partitionBy(*keys, column)
-    return df.withColumn(name, F.count(F.lit(1)).over(w))
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under ``order`` (top-1 per group).
 
@@ -47,20 +41,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the greatest row of each key under ``order`` with an aggregate.
-
-    ``order`` lists the ranking columns, most significant first, each already
-    arranged so that greater wins. This is ``max_by`` over a struct: partial
-    aggregation keeps one row per key and map task, so a hot key never gathers
-    its rows into one task.
-    """
-    cols = [c for c in df.columns if c not in keys]
-    ranked = F.struct(*order)
-    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ranked).alias("_row"))
-    return agg.select(*keys, *[F.col("_row").getField(c).alias(c) for c in cols])
-
-
 def competition_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a competition rank (ties share a rank; the next rank skips)."""
     w = Window.partitionBy(*partition).orderBy(*order)

@@ -28,14 +28,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a table (used where a replay cannot happen)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def path_exists(spark, path: str) -> bool:
     """Whether a table folder exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
