@@ -14,6 +14,7 @@ from skyroad.functions.payload import (
     field_states,
     first_element,
     is_json_object,
+    member_present,
     parse_payload,
     surrogate_id,
 )
@@ -43,6 +44,7 @@ __all__ = [
     "first_element",
     "hour_floor",
     "is_json_object",
+    "member_present",
     "parse_payload",
     "rounded_avg",
     "rounded_quotient",

@@ -20,6 +20,7 @@ from skyroad.functions import (
     epoch_to_timestamp,
     first_element,
     is_json_object,
+    member_present,
     parse_payload,
     surrogate_id,
     utc_date,
@@ -52,9 +53,10 @@ def extraction_time(fetched_at: Column, run_ts) -> Column:
 
 
 def _weather_reason(j: Column) -> Column:
-    reason = F.when(~is_json_object(j), F.lit("invalid_json"))
+    payload = F.col("payload")
+    reason = F.when(~is_json_object(j, payload), F.lit("invalid_json"))
     for block in WEATHER_REQUIRED_BLOCKS:
-        reason = reason.when(j.getField(block).isNull(), F.lit(f"missing_{block}"))
+        reason = reason.when(~member_present(j, payload, block), F.lit(f"missing_{block}"))
     return reason
 
 
@@ -113,7 +115,7 @@ def _traffic_reason(j: Column) -> Column:
     flow = j.getField("flowSegmentData")
     vertices = flow.getField("coordinates").getField("coordinate")
     return (
-        F.when(~is_json_object(j), F.lit("invalid_json"))
+        F.when(~is_json_object(j, F.col("payload")), F.lit("invalid_json"))
         .when(flow.isNull(), F.lit("missing_flow"))
         .when(F.coalesce(F.size(vertices), F.lit(-1)) <= 0, F.lit("no_vertices"))
     )

@@ -46,6 +46,8 @@ def _weather_envelopes(spark):
         (6, "Berlin", T0, '{"cod": "404", "message": "city not found"}'),
         (7, "Berlin", T0, "[1, 2]"),
         (8, None, T0, body(dt=KeyError, visibility=KeyError)),
+        (9, "Berlin", T0, body(coord=[], main={"temp": 1.5, "humidity": 80.5})),
+        (10, "Berlin", T0, body(sys="down")),
     ]
     return spark.createDataFrame(rows, "fetch_id bigint, city string, fetched_at timestamp, payload string")
 
@@ -57,7 +59,7 @@ def test_weather_reasons_and_flattening(spark):
     assert reasons == {3: "missing_wind", 4: "missing_main", 5: "invalid_json", 6: "missing_coord",
                        7: "invalid_json"}
     rows = {r.fetch_id: r for r in ingest.flatten_weather(parsed, RUN_TS).collect()}
-    assert set(rows) == {1, 2, 8}
+    assert set(rows) == {1, 2, 8, 9, 10}
     first = rows[1]
     assert first.city_name == "Káká" and first.temperature == Decimal("10.400000")
     assert first.weather_description == "few clouds" and first.wind_gust == Decimal("12.000000")
@@ -67,6 +69,9 @@ def test_weather_reasons_and_flattening(spark):
     assert empty.weather_id is None and empty.wind_speed is None and empty.sunrise_utc is None
     assert empty.extraction_timestamp_utc == dt.datetime(2025, 10, 5)
     assert rows[8].data_received_timestamp_utc is None and rows[8].visibility is None
+    # Oddly typed members still count as present; only the odd leaf is lost.
+    assert rows[9].lon is None and rows[9].temperature == Decimal("1.500000") and rows[9].humidity is None
+    assert rows[10].country is None and rows[10].city_name == "Káká"
 
 
 def test_traffic_reasons_ids_and_vertices(spark):
@@ -85,12 +90,13 @@ def test_traffic_reasons_ids_and_vertices(spark):
         (5, "A", "1,2", T0, json.dumps({"flowSegmentData": {**flow, "coordinates": {"coordinate": []}}})),
         (6, "A", "1,2", T0, '{"flowSegmentData": {"frc"'),
         (7, "A", "1,2", T0, json.dumps({"flowSegmentData": None})),
+        (8, "A", "1,2", T0, json.dumps({"flowSegmentData": "down"})),
     ]
     env = spark.createDataFrame(rows, "fetch_id bigint, city string, point string, fetched_at timestamp, "
                                       "payload string")
     parsed = ingest.traffic_parsed(env, RUN_TS)
     reasons = {r.fetch_id: r.reason for r in ingest.traffic_rejects(parsed).collect()}
-    assert reasons == {4: "missing_flow", 5: "no_vertices", 6: "invalid_json", 7: "missing_flow"}
+    assert reasons == {4: "missing_flow", 5: "no_vertices", 6: "invalid_json", 7: "missing_flow", 8: "missing_flow"}
     readings = {r.fetch_id: r for r in ingest.flatten_traffic(parsed).collect()}
     assert set(readings) == {1, 2, 3}
     assert readings[1].id == readings[2].id != readings[3].id
