@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -115,11 +116,17 @@ def closure_classifier(readings: DataFrame, test_suffixes: tuple[str, ...] = ("0
     held_out = F.lower(F.substring(F.col("id"), -1, 1)).isin(*test_suffixes)
     train = labelled.filter(~held_out).withColumn("label", F.col("roadclosure").cast("double"))
     test = labelled.filter(held_out)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
-    ]).fit(train)
+    # The optimiser passes over the training rows many times; keep them
+    # (memory, spilling to disk) instead of re-reading and re-deduplicating.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        ]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     return scored.select("id", EXTRACTED, vector_to_array("probability")[1].alias("p_closure"))
 
