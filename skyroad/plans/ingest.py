@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroad import schemas
+from skyroad.schemas import UNPARSED_FIELD
 from skyroad.functions import (
     batch_label,
     epoch_to_timestamp,
@@ -53,11 +54,17 @@ def extraction_time(fetched_at: Column, run_ts) -> Column:
 
 
 def _weather_reason(j: Column) -> Column:
+    # One top-level test of the typed parse: rows it read fully (nearly all)
+    # take their reason from the typed fields; only flagged rows are looked
+    # at again for their structure.
     payload = F.col("payload")
-    reason = F.when(~is_json_object(j, payload), F.lit("invalid_json"))
+    typed = F.lit(None).cast("string")
+    for block in reversed(WEATHER_REQUIRED_BLOCKS):
+        typed = F.when(j.getField(block).isNull(), F.lit(f"missing_{block}")).otherwise(typed)
+    structural = F.when(~is_json_object(j, payload), F.lit("invalid_json"))
     for block in WEATHER_REQUIRED_BLOCKS:
-        reason = reason.when(~member_present(j, payload, block), F.lit(f"missing_{block}"))
-    return reason
+        structural = structural.when(~member_present(j, payload, block), F.lit(f"missing_{block}"))
+    return F.when(j.getField(UNPARSED_FIELD).isNull(), typed).otherwise(structural)
 
 
 def weather_parsed(envelopes: DataFrame) -> DataFrame:
@@ -114,8 +121,9 @@ def weather_rejects(parsed: DataFrame) -> DataFrame:
 def _traffic_reason(j: Column) -> Column:
     flow = j.getField("flowSegmentData")
     vertices = flow.getField("coordinates").getField("coordinate")
+    typed_ok = j.getField(UNPARSED_FIELD).isNull()
     return (
-        F.when(~is_json_object(j, F.col("payload")), F.lit("invalid_json"))
+        F.when(~typed_ok & ~is_json_object(j, F.col("payload")), F.lit("invalid_json"))
         .when(flow.isNull(), F.lit("missing_flow"))
         .when(F.coalesce(F.size(vertices), F.lit(-1)) <= 0, F.lit("no_vertices"))
     )
