@@ -23,18 +23,19 @@ def membership_components(
     members: DataFrame,
     node: str,
     group: Sequence[str],
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     ``members`` holds (node, group...) rows; nodes sharing a group value are
     linked. Returns ``node, component``. Nodes are compared in the column's
-    natural order (binary order for strings).
+    natural order (binary order for strings). Rounds go on until no label
+    changes; labels only fall, so that always happens.
     """
     ensure_checkpoint_dir(members.sparkSession)
     edges = members.select(F.col(node).alias("n"), *[F.col(g) for g in group]).distinct().checkpoint(eager=True)
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         group_min = edges.join(labels, "n").groupBy(*group).agg(F.min("label").alias("g_label"))
         pulled = edges.join(group_min, list(group)).groupBy("n").agg(F.min("g_label").alias("pulled"))
         merged = labels.join(pulled, "n", "left").select(
@@ -49,10 +50,6 @@ def membership_components(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
