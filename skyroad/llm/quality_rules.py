@@ -23,15 +23,17 @@ MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 ABSTAIN, BAD, GOOD = 0, 1, 2
 # Each rule: the measure it reads, then the value up to which it votes one way and the
-# value from which it votes the other way; between them it abstains.
+# value from which it votes the other way; between them it abstains. A rule that knows
+# only one kind of fault abstains on texts without it.
 RULES = (
     ("symbols_per_word", 0.02, GOOD, 0.1, BAD),
-    ("capital_share", 0.2, GOOD, 0.5, BAD),
-    ("repeated_word_share", 0.1, GOOD, 0.3, BAD),
-    ("repeated_line_share", 0.1, GOOD, 0.3, BAD),
-    ("marks_per_word", 0.1, GOOD, 0.5, BAD),
+    ("plain_word_share", 0.7, BAD, 0.9, GOOD),
     ("sentence_ends_per_word", 0.005, BAD, 0.02, GOOD),
-    ("characters_per_word", 2.0, BAD, 3.0, GOOD),
+    ("capital_share", 0.0, ABSTAIN, 0.5, BAD),
+    ("marks_per_word", 0.0, ABSTAIN, 0.5, BAD),
+    ("repeated_word_share", 0.0, ABSTAIN, 0.3, BAD),
+    ("repeated_line_share", 0.0, ABSTAIN, 0.5, BAD),
+    ("characters_per_word", 2.0, BAD, np.inf, GOOD),
 )
 
 
@@ -44,6 +46,8 @@ def _table(characters: str) -> np.ndarray:
 _SYMBOL, _MARK, _END = _table(SYMBOLS), _table("!?=~^_+@\\"), _table(".!?")
 _UPPER = _table("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _LETTER = _UPPER | _table("abcdefghijklmnopqrstuvwxyz")
+# Bytes of words as prose has them; bytes of other letters than A-Z count among them.
+_PROSE = _LETTER | _table("0123456789.,;:!?'\"()-") | (np.arange(256) > 127)
 _LEAD = (np.arange(256) & 0xC0) != 0x80  # bytes that begin a code point
 
 
@@ -60,6 +64,12 @@ def _repeats(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return later, shared
 
 
+def _odd_words(odd: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(odd) + 1, np.int64)
+    np.cumsum(odd, out=total[1:])
+    return total[ends] > total[starts]
+
+
 def measures(block: TextBlock) -> dict[str, np.ndarray]:
     """Counts of each text: words, characters in words, symbols, lines equal to an earlier
     one, words in three-word runs that occur twice, and what else the rules read."""
@@ -92,6 +102,7 @@ def measures(block: TextBlock) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(line_owner, minlength=len(block)),
         "n_capitals": block.count(_UPPER[data]),
         "n_letters": block.count(_LETTER[data]),
+        "n_plain_words": np.diff(bounds) - sums(_odd_words(solid & ~_PROSE[data], starts, ends), bounds),
         "n_marks": block.count(_MARK[data]),
         "n_ends": block.count(_END[data]),
     }
@@ -106,6 +117,7 @@ def votes(m: dict[str, np.ndarray]) -> np.ndarray:
     words = np.maximum(m["n_words"], 1)
     values = {
         "symbols_per_word": m["n_symbols"] / words,
+        "plain_word_share": m["n_plain_words"] / words,
         "capital_share": m["n_capitals"] / np.maximum(m["n_letters"], 1),
         "repeated_word_share": m["n_repeat_words"] / words,
         "repeated_line_share": m["n_dup_lines"] / np.maximum(m["n_lines"], 1),
