@@ -84,6 +84,17 @@ def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFram
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_first(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The document with the smallest doc_id of each component, with all its columns.
+
+    Documents without words stay. Of rows that share the kept doc_id one stays.
+    """
+    firsts = ngram_components(docs, n, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = firsts.select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id")
+    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).dropDuplicates(["doc_id"]).select("row.*")
+
+
 def near_duplicates_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of the stored documents that share 85% of their 4-word n-grams."""
     return ngram_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))
