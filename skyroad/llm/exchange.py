@@ -8,6 +8,8 @@ task works on it with numpy.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +35,33 @@ def split_by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarra
     return bucket[starts], parts
 
 
+# While a step is written: small Arrow batches keep Python workers small, and the step's
+# shuffle files go as soon as it is done, as later steps read the written table.
+_WHILE_WRITING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, wanted: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps read one fixed copy that survives lost executors.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    with _settings(spark, _WHILE_WRITING):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from skyroad.llm.exchange import bucket_count, stored, split_by_bucket
 from skyroad.llm.ngram_sets import Branches, ngram_sets, set_keys
-from skyroad.llm.textblocks import blocks, text_array, TextBlock
+from skyroad.llm.textblocks import blocks
 from skyroad.operators.graph import membership_components
 
-ROWS_PER_FLUSH = 1_500_000
-BLOCK_SETS = 2000
-BLOCK_NGRAMS = 2_000_000
+ROWS_PER_FLUSH = 750_000
+BLOCK_SETS = 1000
+BLOCK_NGRAMS = 500_000
 
 
 def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -197,13 +197,14 @@ def _meet(table: pa.Table) -> pa.Table:
 
 def _tree_links(n: int, percent: int):
     def link(table: pa.Table) -> pa.Table:
-        data, offsets = text_array(table.column("text"))
         keys = table.column("set_key").to_numpy()
         part = table.column("part").to_numpy()
         across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
         _, once = np.unique(keys, return_index=True)
-        grams, bounds = ngram_sets(TextBlock(data, offsets).lower(), n)
-        sets = [grams[bounds[i]:bounds[i + 1]] for i in once]
+        sets = []
+        for _, block in blocks(table.select(["text"]).take(pa.array(once)).to_batches()):
+            grams, bounds = ngram_sets(block.lower(), n)
+            sets += [grams[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         left, right = tree_join(sets, percent, part[once] if across else None)
         return pa.table({"hub": keys[once][left], "set_key": keys[once][right]})
 

@@ -18,7 +18,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1_000_000
 
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -108,6 +108,32 @@ class TextBlock:
         return sums(chosen, self.offsets)
 
 
+def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` neighbouring values, the place of the first least one.
+
+    Equal runs of hashes have it at the same place, wherever they stand. Values are
+    told apart by 32 of their bits.
+    """
+    best = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
+    span = 1
+    while 2 * span <= width:
+        best = np.minimum(best[:-span], best[span:]) if len(best) > span else best[:0]
+        span *= 2
+    if span < width:
+        best = np.minimum(best[:span - width], best[width - span:]) if len(best) > width - span else best[:0]
+    return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it in any column."""
+    differs = np.ones(len(columns[0]), dtype=bool)
+    if len(differs):
+        differs[1:] = False
+        for column in columns:
+            differs[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(differs)
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of each group of neighbouring values; groups may be empty."""
     total = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
