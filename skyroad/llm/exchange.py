@@ -35,6 +35,23 @@ def split_by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarra
     return bucket[starts], parts
 
 
+def packed_columns(rows: np.ndarray) -> bytes:
+    """Rows by column, and each column by byte: like bytes side by side compress well."""
+    return b"".join(np.ascontiguousarray(rows[f]).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+                    for f in rows.dtype.names)
+
+
+def packed_rows(data: bytes, kind: np.dtype) -> np.ndarray:
+    count, at = len(data) // kind.itemsize, 0
+    rows = np.empty(count, kind)
+    for f in kind.names:
+        size = kind[f].itemsize
+        flat = np.frombuffer(data, np.uint8, size * count, at).reshape(size, count)
+        rows[f] = np.ascontiguousarray(flat.T).view(kind[f]).ravel()
+        at += size * count
+    return rows
+
+
 # While a step is written: small Arrow batches keep Python workers small, and the step's
 # shuffle files go as soon as it is done, as later steps read the written table.
 _WHILE_WRITING = {

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroad.llm.exchange import bucket_count, stored
+from skyroad.llm.exchange import bucket_count, packed_columns, packed_rows, stored
 from skyroad.llm.textblocks import blocks, ids, leftmost_minima, mix, owners, run_starts, span_hashes
 
 LENGTH = 20
@@ -87,23 +87,6 @@ _PATH = np.dtype([("doc", "<i8"), ("key", "<i4"), ("start", "<i4"), ("stop", "<i
                   ("source_start", "<i4")])
 
 
-def _columns(rows: np.ndarray) -> bytes:
-    """Rows by column, and each column by byte: like bytes side by side compress well."""
-    return b"".join(np.ascontiguousarray(rows[f]).view(np.uint8).reshape(len(rows), -1).T.tobytes()
-                    for f in rows.dtype.names)
-
-
-def _rows(data: bytes, kind: np.dtype) -> np.ndarray:
-    count, at = len(data) // kind.itemsize, 0
-    rows = np.empty(count, kind)
-    for f in kind.names:
-        size = kind[f].itemsize
-        flat = np.frombuffer(data, np.uint8, size * count, at).reshape(size, count)
-        rows[f] = np.ascontiguousarray(flat.T).view(kind[f]).ravel()
-        at += size * count
-    return rows
-
-
 def _later(edge: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the edges that occur earlier too, and the place of the first occurrence of each."""
     order = np.argsort(edge)
@@ -152,11 +135,11 @@ def _edge_blocks(length: int, buckets: int):
         edge, heads, bucket = edge[np.arange(len(edge)) + moved], heads[order], bucket[order]
         cuts = np.append(run_starts(bucket), len(bucket))
         ends = np.concatenate([[0], np.cumsum(heads["count"], dtype=np.int64)])
-        out = [(int(bucket[a]), _columns(heads[a:b]),
+        out = [(int(bucket[a]), packed_columns(heads[a:b]),
                 np.ascontiguousarray(edge[ends[a]:ends[b]].view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes(), b"")
                for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         if len(paths):
-            out.append((int(paths["doc"][0] % buckets), b"", b"", _columns(paths)))
+            out.append((int(paths["doc"][0] % buckets), b"", b"", packed_columns(paths)))
         return pa.record_batch([pa.array(x, t) for x, t in zip(
             zip(*out, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
             names=["bucket", "heads", "edges", "paths"])
@@ -190,7 +173,7 @@ def _edge_blocks(length: int, buckets: int):
 
 def _join_edges(length: int):
     def join(table: pa.Table) -> pa.Table:
-        heads = np.concatenate([_rows(x, _HEAD) for x in table.column("heads").to_pylist()])
+        heads = np.concatenate([packed_rows(x, _HEAD) for x in table.column("heads").to_pylist()])
         edge = np.frombuffer(b"".join(table.column("edges").to_pylist()), np.uint8).reshape(-1, 6)
         wide = np.zeros((len(edge), 8), np.uint8)
         wide[:, 2:] = edge
@@ -200,7 +183,7 @@ def _join_edges(length: int):
         edge = mix(wide.view(np.uint64).ravel() ^ (heads["mark"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[head])
         doc, key = heads["doc"][head], heads["key"][head]
         found = _paths(doc, key, start, length, *_later(edge, doc, start))
-        paths = np.concatenate([found, *(_rows(x, _PATH) for x in table.column("paths").to_pylist())])
+        paths = np.concatenate([found, *(packed_rows(x, _PATH) for x in table.column("paths").to_pylist())])
         return pa.table({"doc_id": paths["doc"], "text_key": paths["key"], "start": paths["start"], "stop": paths["stop"],
                          "source_doc": paths["source"], "source_start": paths["source_start"]})
 
