@@ -50,11 +50,24 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+class Rolling:
+    """Hashes of any spans of 64-bit values, from one pass over the values."""
+
+    def __init__(self, values: np.ndarray):
+        self.total = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * powers(_BASE, len(values)), out=self.total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * powers(_INVERSE, len(self.total))[starts])
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each span; ``values`` are 64-bit."""
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(_INVERSE, len(values) + 1)[starts])
+    return Rolling(values)(starts, ends)
+
+
+def byte_rolling(data: np.ndarray) -> Rolling:
+    return Rolling(_BYTE_VALUES[data])
 
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
