@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyroad.llm.exchange import stored
 from skyroad.llm.ngram_join import keep_first
 from skyroad.llm.packing import TOKENIZER, pack_documents
+from skyroad.llm.passages import remove_repeats
 from skyroad.llm.quality_rules import keep_good
 from skyroad.llm.source_mixing import mix_sources
 
@@ -29,6 +30,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_first(docs, n=5, percent=80)
 
 
+def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the runs of 20 words that start earlier elsewhere."""
+    return remove_repeats(docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return mix_sources(docs)
@@ -42,6 +48,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality),
     ("near-duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
     ("source mix", source_mix),
     ("packing", packing),
 ]

@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from skyroad.llm.exchange import stored
 
 PIVOTS = 64
-SEEN = 12  # pivots in a vector's order
-FILES = 4  # inverted files a vector is posted in, and a query reads
-RERANKED = 400  # candidates per query and shard that are compared exactly
+SEEN = 32  # pivots in a vector's order
+FILES = 8  # inverted files a vector is posted in, and a query reads
+# The part of a shard that is compared exactly with a query, and how many at least. Vectors
+# without any clusters need as much for nine of ten true neighbours; others need less.
+RERANKED_SHARE = 0.25
+RERANKED = 500
 SHARD_VECTORS = 20_000
 SHARD_QUERIES = 2_000
 
@@ -39,7 +42,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     never as their own neighbour.
     """
     e = F.col("embedding")
-    usable = vectors.select("vec_id", e.cast("array<double>").alias("embedding"), is_query.alias("is_query")).filter(
+    usable = vectors.select("vec_id", "embedding", is_query.alias("is_query")).filter(
         F.col("vec_id").isNotNull() & e.isNotNull() & (F.size(e) > 0) & F.exists(e, lambda x: x != 0) & F.forall(
             e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
@@ -50,8 +53,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     # Distinct vectors, chosen by hash: PIVOTS rows reach the driver.
     pivots = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(PIVOTS).collect()
     pivots = np.array([r["embedding"] for r in pivots])
+    kind = usable.schema["embedding"].dataType.simpleString()
     index = stored(usable.mapInArrow(
-        _indexer(pivots), "vec_id long, embedding array<double>, is_query boolean, seen array<int>"), "index")
+        _indexer(pivots), f"vec_id long, embedding {kind}, is_query boolean, seen array<int>"), "index")
 
     files = index.select("vec_id", "embedding", "is_query", "seen", F.explode(F.slice("seen", 1, FILES)).alias("pivot"))
     sizes = files.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("q")).collect()
@@ -81,7 +85,8 @@ def nearest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return values.astype(float) if values.dtype.kind == "f" else values
 
 
 def _indexer(pivots: np.ndarray):
@@ -95,7 +100,7 @@ def _indexer(pivots: np.ndarray):
             vectors = _matrix(batch.column(1))
             near = (vectors / np.abs(vectors).max(axis=1, keepdims=True)) @ units.T
             seen = np.argsort(-near, axis=1, kind="stable")[:, :SEEN].astype(np.int32)
-            yield pa.record_batch([*batch.columns, pa.array(list(seen), pa.list_(pa.int32()))],
+            yield pa.record_batch([batch.column(0).cast(pa.int64()), *batch.columns[1:], pa.array(list(seen), pa.list_(pa.int32()))],
                                   names=["vec_id", "embedding", "is_query", "seen"])
 
     return index
@@ -123,7 +128,7 @@ def _search(pivots: int, k: int):
         for query in np.flatnonzero(asks):
             others = posted[keys[posted] != keys[query]]
             footrule = np.abs(places[others] - places[query]).sum(axis=1, dtype=np.int32)
-            others = others[np.argsort(footrule, kind="stable")[:RERANKED]]
+            others = others[np.argsort(footrule, kind="stable")[:max(RERANKED, int(RERANKED_SHARE * len(others)))]]
             score = (vectors[others] * vectors[query]).sum(axis=1) / (norms[others] * norms[query])
             best = np.lexsort((keys[others], -score))[:k]
             ids.append(keys[others[best]])
