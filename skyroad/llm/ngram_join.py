@@ -233,7 +233,8 @@ def tree_join(sets: list[np.ndarray], percent: int,
     starts = np.searchsorted(step[by_step], np.arange(len(values) - lone + 1))
     by_set = np.lexsort((step, owner))
     cuts = np.searchsorted(owner[by_set], np.arange(count + 1))
-    paths = [step[by_set][cuts[i]:cuts[i + 1]] for i in range(count)]
+    step = step[by_set]
+    paths = [step[cuts[i]:cuts[i + 1]] for i in range(count)]
     walk = sorted(range(count), key=lambda i: paths[i].astype(">u4").tobytes())
 
     def shared(a: int, b: int) -> int:
