@@ -25,7 +25,7 @@ from skyroad.llm.textblocks import TextBlock, blocks, byte_hashes, ids, leftmost
 LENGTH = 50
 TRIGGER = 20
 ROWS_PER_FLUSH = 1_000_000
-BYTES_PER_FLUSH = 16_000_000
+BYTES_PER_FLUSH = 2_000_000
 _SPOT = np.dtype([("doc", "<i8"), ("trigger", "<u4"), ("at", "<u4")])
 _PHRASE = np.dtype([("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("count", "<u2")])
 _SPAN = np.dtype([("doc", "<i8"), ("key", "<i4"), ("start", "<i4"), ("stop", "<i4")])

@@ -27,7 +27,7 @@ def split_by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarra
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
     bucket = bucket[order]
     starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, int)
-    ends = np.append(starts[1:], len(bucket))
+    ends = np.append(starts, len(bucket))[1:]
     parts = []
     for column in columns:
         column = column[order]

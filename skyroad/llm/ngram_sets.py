@@ -27,7 +27,7 @@ def ngram_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
     whole = np.arange(len(words)) + n <= bounds[1:][owner]
     grams = words * np.uint64(_STEPS[0])
     for j in range(1, n):
-        grams[:len(words) - j] += words[j:] * np.uint64(_STEPS[j])
+        grams[:max(len(words) - j, 0)] += words[j:] * np.uint64(_STEPS[j])
     grams, owner = mix(grams[whole]), owner[whole]
     short = np.flatnonzero((counts > 0) & (counts < n))
     if len(short):

@@ -169,8 +169,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in _COUNTS) + ", base_failed boolean, votes int"
     judged = stored(docs.select("doc_id", "text").mapInArrow(_measure, schema), "quality-votes")
-    good = F.element_at(F.lit(_learned(judged).tolist()), F.col("votes") + 1)
-    return judged.select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & (good >= 0.5)).alias("kept"),
+    # One row for each possible combination of votes.
+    table = docs.sparkSession.createDataFrame(list(enumerate(_learned(judged).tolist())), "votes int, good double")
+    good = F.col("good")
+    return judged.join(F.broadcast(table), "votes").select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & (good >= 0.5)).alias("kept"),
                          good.alias("quality"))
 
 
