@@ -49,9 +49,9 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, fk: str, pk: str) ->
 
 # -- text fields against declared types ---------------------------------------------
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]{1,12}(\.[0-9]{1,6})?$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\+00:00$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]{1,12}(\.[0-9]{1,6})?\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\+00:00\z"
 
 
 def typed_value(raw: Column, data_type: T.DataType) -> Column:

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyroad.session import ensure_checkpoint_dir
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -44,7 +46,10 @@ def number_within(
     local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_SHIFT)
     )
-    return _apply_offsets(local, group, name)
+    # Counting and numbering must see the same partitions, and a second run of the range
+    # partitioning may draw other bounds. So both read one copy in the shared folder.
+    ensure_checkpoint_dir(spark)
+    return _apply_offsets(local.checkpoint(eager=True), group, name)
 
 
 def _apply_offsets(local: DataFrame, group: Sequence[str], name: str) -> DataFrame:
