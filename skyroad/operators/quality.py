@@ -50,21 +50,21 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, fk: str, pk: str) ->
 # -- text fields against declared types ---------------------------------------------
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-_DECIMAL_TEXT = r"^[+-]?[0-9]{1,12}(\.[0-9]{1,6})?\z"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\+00:00\z"
 
 
 def typed_value(raw: Column, data_type: T.DataType) -> Column:
     """Cast checked text to its declared type; NULL when it does not conform.
 
-    Integers accept an optional sign and digits only; decimals at most 12
-    integer and 6 fractional digits; timestamps the UTC form
+    Integers accept an optional sign and digits only; decimals at most as many
+    integer and fractional digits as their type has; timestamps the UTC form
     ``2025-09-22 03:14:24[.ffffff]+00:00`` naming a real instant.
     """
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast(data_type))
     if isinstance(data_type, T.DecimalType):
-        return F.when(raw.rlike(_DECIMAL_TEXT), raw.try_cast(data_type))
+        whole, fraction = data_type.precision - data_type.scale, data_type.scale
+        return F.when(raw.rlike(rf"^[+-]?[0-9]{{1,{whole}}}(\.[0-9]{{1,{fraction}}})?\z"), raw.try_cast(data_type))
     if isinstance(data_type, T.TimestampType):
         return F.when(raw.rlike(_TIMESTAMP_TEXT), raw.try_cast(T.TimestampType()))
     return raw

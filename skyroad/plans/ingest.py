@@ -61,16 +61,26 @@ def _weather_reason(j: Column) -> Column:
     typed = F.lit(None).cast("string")
     for block in reversed(WEATHER_REQUIRED_BLOCKS):
         typed = F.when(j.getField(block).isNull(), F.lit(f"missing_{block}")).otherwise(typed)
-    structural = F.when(~is_json_object(j, payload), F.lit("invalid_json"))
-    for block in WEATHER_REQUIRED_BLOCKS:
-        structural = structural.when(~member_present(j, payload, block), F.lit(f"missing_{block}"))
-    return F.when(j.getField(UNPARSED_FIELD).isNull(), typed).otherwise(structural)
+    structural = F.lit(None).cast("string")
+    for block in reversed(WEATHER_REQUIRED_BLOCKS):
+        structural = F.when(~member_present(j, payload, block), F.lit(f"missing_{block}")).otherwise(structural)
+    return F.when(~is_json_object(j, payload), F.lit("invalid_json")).when(
+        j.getField(UNPARSED_FIELD).isNull(), typed).otherwise(structural)
+
+
+def _with_parsed(envelopes: DataFrame, j: Column) -> DataFrame:
+    """Envelopes with the parsed body ``j``.
+
+    The parse sits in a one-row ``inline`` step. Filters on the reject reason
+    are not pushed below it, so they read ``j`` instead of parsing again.
+    """
+    return envelopes.select("*", F.inline(F.array(F.struct(j.alias("j")))))
 
 
 def weather_parsed(envelopes: DataFrame) -> DataFrame:
     """Envelopes with the parsed body ``j`` and the reject ``reason`` (NULL if accepted)."""
     j = parse_payload("payload", schemas.WEATHER_PAYLOAD)
-    return envelopes.withColumn("j", j).withColumn("reason", _weather_reason(F.col("j")))
+    return _with_parsed(envelopes, j).withColumn("reason", _weather_reason(F.col("j")))
 
 
 def flatten_weather(parsed: DataFrame, run_ts=BACKFILL_RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -121,9 +131,8 @@ def weather_rejects(parsed: DataFrame) -> DataFrame:
 def _traffic_reason(j: Column) -> Column:
     flow = j.getField("flowSegmentData")
     vertices = flow.getField("coordinates").getField("coordinate")
-    typed_ok = j.getField(UNPARSED_FIELD).isNull()
     return (
-        F.when(~typed_ok & ~is_json_object(j, F.col("payload")), F.lit("invalid_json"))
+        F.when(~is_json_object(j, F.col("payload")), F.lit("invalid_json"))
         .when(flow.isNull(), F.lit("missing_flow"))
         .when(F.coalesce(F.size(vertices), F.lit(-1)) <= 0, F.lit("no_vertices"))
     )
@@ -133,7 +142,7 @@ def traffic_parsed(envelopes: DataFrame, run_ts=BACKFILL_RUN_TS) -> DataFrame:
     """Envelopes with the parsed body ``j``, reject ``reason``, reading ``id`` and extraction time."""
     j = parse_payload("payload", schemas.TRAFFIC_PAYLOAD)
     return (
-        envelopes.withColumn("j", j)
+        _with_parsed(envelopes, j)
         .withColumn("reason", _traffic_reason(F.col("j")))
         .withColumn("id", surrogate_id("city", "fetched_at", "payload"))
         .withColumn("extraction_timestamp_utc", extraction_time(F.col("fetched_at"), run_ts))
@@ -158,18 +167,19 @@ def flatten_traffic(parsed: DataFrame) -> DataFrame:
     )
 
 
-def explode_vertices(parsed: DataFrame) -> DataFrame:
-    """One row per polyline vertex of each accepted response; repeats stay repeated."""
+def explode_vertices(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per polyline vertex of each accepted response (and ``keep``); repeats stay repeated."""
     vertices = F.col("j").getField("flowSegmentData").getField("coordinates").getField("coordinate")
     return (
         parsed.filter(F.col("reason").isNull())
-        .select("fetch_id", "id", "extraction_timestamp_utc", F.explode(vertices).alias("v"))
+        .select("fetch_id", "id", "extraction_timestamp_utc", F.explode(vertices).alias("v"), *keep)
         .select(
             "fetch_id",
             F.col("v").getField("latitude").alias("latitude"),
             F.col("v").getField("longitude").alias("longitude"),
             "extraction_timestamp_utc",
             F.col("id").alias("traffic_data_id"),
+            *keep,
         )
     )
 

@@ -28,6 +28,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def qualified_path(spark, path: str) -> str:
+    """The path with the file system Spark resolves it to, for writers outside Spark."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark, path: str) -> bool:
     """Whether a table folder exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm

@@ -74,6 +74,18 @@ def test_weather_reasons_and_flattening(spark):
     assert rows[10].country is None and rows[10].city_name == "Káká"
 
 
+def test_only_one_json_object_and_nothing_else_is_accepted(spark):
+    # Bodies made up for the test: whole objects, then objects with other text around or single quotes.
+    flow = json.dumps({"flowSegmentData": {"frc": "a } b", "coordinates": {"coordinate": [{"latitude": 1.5}]}}})
+    for parse, good in ((ingest.weather_parsed, json.dumps(GOOD)), (ingest.traffic_parsed, flow)):
+        bodies = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}}}", f"{good}] {good}",
+                  good.replace('"', "'"), f"[{good}]", "", None]
+        env = spark.createDataFrame([(i, "A", None, b) for i, b in enumerate(bodies)],
+                                    "fetch_id bigint, city string, fetched_at timestamp, payload string")
+        reasons = {r.fetch_id: r.reason for r in parse(env).select("fetch_id", "reason").collect()}
+        assert reasons == {i: None if i < 2 else "invalid_json" for i in range(len(bodies))}
+
+
 def test_traffic_reasons_ids_and_vertices(spark):
     # Flow bodies made up for the test.
     flow = {"frc": "FRC2", "currentSpeed": 38, "freeFlowSpeed": 90, "currentTravelTime": 28,
