@@ -12,14 +12,14 @@ from pyspark.sql import types as T
 
 from skyroad import schemas
 
-# Table name -> (schema, day partition column).
+# Table name -> (schema, partition columns as the jobs write them).
 TABLES = {
-    "raw_weather_data": (schemas.RAW_WEATHER, "obs_date"),
-    "raw_traffic_data": (schemas.RAW_TRAFFIC, "ext_date"),
-    "raw_coord_data": (schemas.RAW_COORD, "ext_date"),
-    "weather_facts_every_3h": (schemas.WEATHER_FACTS_3H, "record_day"),
-    "weather_facts_daily": (schemas.WEATHER_FACTS_DAILY, "record_day"),
-    "traffic_facts_every_3h": (schemas.TRAFFIC_FACTS, "record_day"),
+    "raw_weather_data": (schemas.RAW_WEATHER, {"obs_date": "date", "batch_id": "string"}),
+    "raw_traffic_data": (schemas.RAW_TRAFFIC, {"ext_date": "date", "batch_id": "string"}),
+    "raw_coord_data": (schemas.RAW_COORD, {"ext_date": "date", "batch_id": "string"}),
+    "weather_facts_every_3h": (schemas.WEATHER_FACTS_3H, {"record_day": "date"}),
+    "weather_facts_daily": (schemas.WEATHER_FACTS_DAILY, {"record_day": "date"}),
+    "traffic_facts_every_3h": (schemas.TRAFFIC_FACTS, {"record_day": "date"}),
 }
 
 
@@ -35,11 +35,11 @@ def create_tables(spark: SparkSession, namespace: str, root: str) -> list[str]:
     root = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root}'")
     created = []
-    for name, (schema, day) in TABLES.items():
-        columns = ", ".join([*(_column_ddl(f) for f in schema.fields), f"`{day}` date"])
+    for name, (schema, partitions) in TABLES.items():
+        columns = ", ".join([*(_column_ddl(f) for f in schema.fields), *(f"`{c}` {t}" for c, t in partitions.items())])
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({columns}) USING parquet "
-            f"PARTITIONED BY (`{day}`) LOCATION '{root}/{name}'"
+            f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{root}/{name}'"
         )
         created.append(f"{namespace}.{name}")
     return created

@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
+from skyroad.plans.ingest import weather_hourly_ingest_job
+from skyroad.plans.refresh import table_bootstrap
 from skyroad.sources.catalog import TABLES, create_tables, table_location
 
 
+def test_bootstrap_leaves_existing_tables_alone(spark, sf_small, tmp_path):
+    place = ("skyroad_bootstrap_test", str(tmp_path / "tables"))
+    before = {r.table_name: r.rows for r in table_bootstrap(spark, sf_small, *place).collect()}
+    spark.sql(
+        "INSERT INTO skyroad_bootstrap_test.weather_facts_daily (country, city_name, record_date, record_day) "
+        "SELECT 'XX', 'Made-up city', record_date, record_day FROM skyroad_bootstrap_test.weather_facts_daily LIMIT 1"
+    )
+    after = {r.table_name: r.rows for r in table_bootstrap(spark, sf_small, *place).collect()}
+    assert after == before | {"weather_facts_daily": before["weather_facts_daily"] + 1}
+
+
+def test_ingested_rows_are_read_through_the_catalog(spark, sf_small, tmp_path):
+    create_tables(spark, "skyroad_staging_test", str(tmp_path / "tables"))
+    table = "skyroad_staging_test.raw_weather_data"
+    location = table_location(spark, table)
+    weather_hourly_ingest_job(spark, f"{sf_small}/weather_payloads.parquet", location, str(tmp_path / "rejects"))
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    assert spark.table(table).count() == spark.read.parquet(location).count() > 0
+
+
 def test_create_tables_is_idempotent_and_stamps_load_time(spark, tmp_path):
     root = str(tmp_path / "catalog")
     first = create_tables(spark, "skyroad_catalog_test", root)

@@ -60,6 +60,18 @@ def test_stream_rollup_absorbs_late_rows_across_restart(spark, tmp_path):
     assert staged == 3
 
 
+def test_a_second_stream_keeps_the_rows_of_the_first(spark, tmp_path):
+    t = dt.datetime(2025, 9, 1, 1, 0, tzinfo=UTC)
+    work = str(tmp_path / "work")
+    for city in ("A", "B"):
+        source = str(tmp_path / city)
+        _land(spark, [_weather_row(city, t, t, "10.0")], source, "a")
+        run_available(start_weather_stream_rollup(spark, f"{source}/*", f"{work}/staging", f"{work}/target",
+                                                  f"{work}/checkpoint-{city}", "3h"))
+    assert {r.city_name for r in spark.read.parquet(f"{work}/staging").collect()} == {"A", "B"}
+    assert {r.city_name for r in spark.read.parquet(f"{work}/target").collect()} == {"A", "B"}
+
+
 def test_window_counts_update_late_windows_and_watermark_drops_them(spark, tmp_path):
     t = dt.datetime(2025, 9, 1, 1, 0, tzinfo=UTC)
     early = [_weather_row("A", t, t, "1"), _weather_row("A", t + dt.timedelta(hours=1), t, "1"),
