@@ -23,10 +23,10 @@ from skyroad.llm.exchange import stored
 
 PIVOTS = 64
 SEEN = 32  # pivots in a vector's order
-FILES = 8  # inverted files a vector is posted in, and a query reads
+FILES = 12  # inverted files a vector is posted in, and a query reads
 # The part of a shard that is compared exactly with a query, and how many at least. Vectors
 # without any clusters need as much for nine of ten true neighbours; others need less.
-RERANKED_SHARE = 0.35
+RERANKED_SHARE = 0.4
 RERANKED = 500
 SHARD_VECTORS = 20_000
 SHARD_QUERIES = 2_000
