@@ -37,7 +37,7 @@ def split_by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarra
 
 def packed_columns(rows: np.ndarray) -> bytes:
     """Rows by column, and each column by byte: like bytes side by side compress well."""
-    return b"".join(np.ascontiguousarray(rows[f]).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+    return b"".join(np.ascontiguousarray(rows[f]).view(np.uint8).reshape(len(rows), rows.dtype[f].itemsize).T.tobytes()
                     for f in rows.dtype.names)
 
 

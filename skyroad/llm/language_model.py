@@ -1,37 +1,42 @@
 """How well a language model learned from the corpus predicts each document.
 
-The model is prediction by partial matching over characters: a trie of contexts of
-up to five symbols with counts of what follows. A symbol not seen in a context
-costs an escape to the next shorter one, where the symbols of the longer one are ruled out. Its 64 symbols are the commonest bytes of the corpus, the ends of words
-and texts, and one for all other bytes. All learning texts are counted; of a level with
-more nodes than ``NODES`` the rarest stay out of the trie, so its size is bounded.
+The model is prediction by partial matching over bytes: the counts of what follows
+each context of up to five symbols. A symbol not seen in a context costs an escape to
+the next shorter one, where the symbols of the longer one are ruled out. The symbols
+are all byte values; blanks never stand within words, so two of them mark the ends of
+words and texts. All contexts of all learning texts count.
 
 For comparison each document also gets its probability under single words with
-add-one smoothing. Word counts grow with the corpus and stay distributed.
+add-one smoothing.
+
+Counts of words and contexts grow with the corpus and stay distributed. The texts are
+dealt into parts. A part asks each bucket of counts for its distinct words and runs of
+symbols, adding what they count for, and gets back the corpus' values for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroad.llm.exchange import bucket_count, packed_columns, packed_rows, stored
-from skyroad.llm.textblocks import SPACE, TextBlock, blocks, run_starts
+from skyroad.llm.exchange import packed_columns, packed_rows, stored
+from skyroad.llm.textblocks import SPACE, TextBlock, blocks, mix, run_starts, sums
 
-SYMBOLS = 64
+SYMBOLS = 256
 ORDER = 5
-NODES = 2_000_000
-BITS = 6
-GAP, END, RARE = 0, 1, 2  # between words, after the last word, and any byte without a symbol
+BITS = 8
+GAP, END = 32, 10  # between words, and after the last word
 HELD_OUT = 7
-WORDS_PER_FLUSH = 1_000_000
-RUNS_HELD = 3_000_000
-_WORD = np.dtype([("low", "<u4"), ("mid", "<u2"), ("learn", "u1"), ("times", "<u4"), ("doc", "<i8")])
-_SUM = np.dtype([("doc", "<i8"), ("known", "<i4"), ("log", "<f8")])
+ROWS_HELD = 3_000_000
+# Levels below have at most 65,536 runs. The others follow from a bucket's own runs, as
+# runs are dealt by the two symbols before the last.
+SHORTEST = 2
+_COUNT = np.dtype([("key", "<i8"), ("n", "<i8")])
+_CHANCE = np.dtype([("key", "<i8"), ("log", "<f4")])
 
 
 def held_out() -> Column:
@@ -48,35 +53,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     occur. Other columns are not read.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text", held_out().alias("held_out"), F.xxhash64("doc_id", "text").alias("key"))
-    buckets = bucket_count(spark)
-    words = stored(texts.mapInArrow(_word_blocks(buckets), "bucket int, words binary").groupBy("bucket").applyInArrow(
-        _word_sums(buckets), "bucket int, sums binary, tokens long, distinct long"), "word-sums")
-    totals = words.agg(F.sum("tokens"), F.sum("distinct")).first()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"),
+                        F.col("doc_id").cast("long").alias("doc_id"), "text", held_out().alias("held_out"))
+    asked = stored(texts.select("part", "text", "held_out").groupBy("part").applyInArrow(
+        _asker(parts), "bucket int, part int, runs binary, words binary, pairs binary"), "asked")
+    pairs = asked.filter(F.length("pairs") > 0).select("pairs").mapInArrow(_unpacked, "key long, n long").groupBy(
+        "key").agg(F.sum("n").alias("n")).collect()
+    short = _merged(np.array([(r["key"], r["n"]) for r in pairs], _COUNT))
+    answers = stored(asked.drop("pairs").groupBy("bucket").applyInArrow(
+        _answerer(short), "part int, runs binary, words binary, tokens long, distinct long"), "answers")
+    totals = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
     learned = texts.filter(~F.col("held_out")).count()
     tokens, distinct = (totals[0] or 0) + learned, (totals[1] or 0) + (learned > 0)
-    base = words.filter(F.length("sums") > 0).select("bucket", "sums").groupBy("bucket").applyInArrow(
-        _text_sums, "key long, known long, log double")
-
-    learned_trie = spark.sparkContext.broadcast(_learned_trie(texts))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol_of, trie, rare = learned_trie.value
-        for batch, block in blocks(batches):
-            symbols, bounds, count = _symbols(block, symbol_of)
-            total = np.concatenate([[0.0], np.cumsum(np.log10(trie.chance(_grams(symbols, bounds))))])
-            others = np.concatenate([[0], np.cumsum(symbols == RARE)])
-            value = total[bounds[1:]] - total[bounds[:-1]] + rare * (others[bounds[1:]] - others[bounds[:-1]])
-            yield pa.record_batch([batch.column(0).cast(pa.int64()), batch.column(2), batch.column(3),
-                                   pa.array(count + 1), pa.array(value)],
-                                  names=["doc_id", "held_out", "key", "n_tokens", "score"])
-
-    scored = texts.mapInArrow(score, "doc_id long, held_out boolean, key long, n_tokens long, score double")
-    known = F.coalesce("known", F.lit(0)) + int(learned > 0)
-    log = F.coalesce("log", F.lit(0.0)) + float(np.log10(learned + 1))
-    return scored.join(base.withColumnRenamed("key", "base_key"), F.col("key") == F.col("base_key"), "left").select(
-        "doc_id", "held_out", "n_tokens", known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (log - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score")
+    scored = texts.groupBy("part").cogroup(answers.select("part", "runs", "words").groupBy("part")).applyInArrow(
+        _score, "doc_id long, held_out boolean, n_tokens long, n_known long, log double, score double")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + int(learned > 0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("log") + float(np.log10(learned + 1)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias(
+            "base_score"), "score")
 
 
 def score_texts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,83 +80,8 @@ def score_texts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def _sent(rows: np.ndarray, bucket: np.ndarray) -> tuple[list[int], list[bytes]]:
-    order = np.argsort(bucket, kind="stable")
-    rows, bucket = rows[order], bucket[order]
-    cuts = np.append(run_starts(bucket), len(bucket))
-    return bucket[cuts[:-1]].tolist(), [packed_columns(rows[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-
-
-def _word_blocks(buckets: int):
-    """Each text's distinct words with how often it has them, packed by word."""
-    def pack(parts):
-        rows, bucket = (np.concatenate(x) for x in zip(*parts, strict=True))
-        numbers, data = _sent(rows, bucket)
-        return pa.record_batch([pa.array(numbers, pa.int32()), pa.array(data, pa.binary())], names=["bucket", "words"])
-
-    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch, block in blocks(batches):
-            words, bounds = block.lower().word_hashes()
-            owner = np.repeat(np.arange(len(block)), np.diff(bounds))
-            order = np.argsort(words)
-            order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
-            words, owner = words[order], owner[order]
-            begins = run_starts(words, owner)
-            rows = np.empty(len(begins), _WORD)
-            word, owner = words[begins], owner[begins]
-            rows["low"], rows["mid"] = word & np.uint64(0xFFFFFFFF), word >> np.uint64(32) & np.uint64(0xFFFF)
-            rows["learn"] = ~batch.column(2).to_numpy(zero_copy_only=False)[owner]
-            rows["times"] = np.diff(np.append(begins, len(words)))
-            rows["doc"] = batch.column(3).to_numpy()[owner]
-            parts.append((rows, ((word >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)))
-            held += len(rows)
-            if held >= WORDS_PER_FLUSH:
-                yield pack(parts)
-                parts, held = [], 0
-        if held:
-            yield pack(parts)
-
-    return make
-
-
-def _word_sums(buckets: int):
-    """What a bucket's words add to the score of each text that has them."""
-    def add(table: pa.Table) -> pa.Table:
-        rows = np.concatenate([packed_rows(x, _WORD) for x in table.column("words").to_pylist()])
-        word = rows["low"].astype(np.uint64) | rows["mid"].astype(np.uint64) << np.uint64(32)
-        order = np.argsort(word)
-        begins = run_starts(word[order])
-        count = np.add.reduceat((rows["times"] * rows["learn"].astype(np.int64))[order], begins)
-        each = np.empty(len(rows), np.int64)
-        each[order] = np.repeat(count, np.diff(np.append(begins, len(order))))
-        order = np.lexsort((word, rows["doc"]))
-        order = order[run_starts(rows["doc"][order], word[order])]  # repeated rows have one key and equal words
-        times, each, doc = rows["times"][order].astype(np.int64), each[order], rows["doc"][order]
-        begins = run_starts(doc)
-        sums = np.empty(len(begins), _SUM)
-        sums["doc"] = doc[begins]
-        sums["known"] = np.add.reduceat(times * (each > 0), begins)
-        sums["log"] = np.add.reduceat(times * np.log10(each + 1), begins)
-        numbers, data = _sent(sums, sums["doc"].view(np.uint64) % np.uint64(buckets))
-        first = np.arange(len(numbers)) == 0
-        return pa.table({"bucket": pa.array(numbers, pa.int32()), "sums": pa.array(data, pa.binary()),
-                         "tokens": first * int(count.sum()), "distinct": first * int((count > 0).sum())})
-
-    return add
-
-
-def _text_sums(table: pa.Table) -> pa.Table:
-    rows = np.concatenate([packed_rows(x, _SUM) for x in table.column("sums").to_pylist()])
-    rows = rows[np.argsort(rows["doc"], kind="stable")]
-    begins = run_starts(rows["doc"])
-    return pa.table({"key": rows["doc"][begins], "known": np.add.reduceat(rows["known"].astype(np.int64), begins),
-                     "log": np.add.reduceat(rows["log"], begins)})
-
-
-def _symbols(block: TextBlock, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as symbols, where each begins, and their numbers of words."""
-    block = block.lower()
+def _symbols(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case texts as symbols, where each begins, and their numbers of words."""
     solid = ~SPACE[block.data]
     starts, ends, bounds = block.spans(solid)
     count = np.diff(bounds)
@@ -171,8 +92,8 @@ def _symbols(block: TextBlock, symbol_of: np.ndarray) -> tuple[np.ndarray, np.nd
     # Every word is followed by one symbol, and a text without words is one symbol.
     size = block.count(solid) + np.maximum(count, 1)
     begins = np.concatenate([[0], np.cumsum(size)])
-    symbols = np.full(begins[-1], GAP, np.uint32)
-    symbols[np.arange(len(letters)) + word + blank[owner[word]] if len(letters) else letters] = symbol_of[block.data[letters]]
+    symbols = np.full(begins[-1], GAP, np.uint8)
+    symbols[np.arange(len(letters)) + word + blank[owner[word]] if len(letters) else letters] = block.data[letters]
     symbols[begins[1:] - 1] = END
     return symbols, begins, count
 
@@ -230,88 +151,146 @@ class Trie:
         return np.maximum(out, 1e-30)
 
 
-def _learned_trie(texts: DataFrame) -> tuple[np.ndarray, Trie, float]:
-    """The bytes' symbols, the trie, and the log10 chance of one rare byte among them."""
-    buckets = bucket_count(texts.sparkSession)
-    learning = texts.filter(~F.col("held_out")).select("text")
-    seen = np.zeros(256, np.int64)
-    for row in learning.mapInArrow(_byte_counts, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        seen[row["byte"]] = row["n"]
-    seen[SPACE] = 0
-    common = np.argsort(-seen, kind="stable")[:SYMBOLS - 3]
-    symbol_of = np.full(256, RARE, np.uint32)
-    symbol_of[common] = np.arange(3, SYMBOLS)
-    runs = stored(learning.mapInArrow(_run_counts(symbol_of, buckets), "bucket int, runs binary").groupBy(
-        "bucket").applyInArrow(_run_sums, "level int, size int, nodes long, runs binary"), "runs")
-    # Nodes of a level by the length of their count in binary: the largest counts that fit are kept.
-    least: dict[int, int] = {}
-    kept: dict[int, int] = {}
-    for row in runs.groupBy("level", "size").agg(F.sum("nodes").alias("nodes")).orderBy("level", F.desc("size")).collect():
-        level = row["level"]
-        kept[level] = kept.get(level, 0) + row["nodes"]
-        if kept[level] <= NODES:
-            least[level] = row["size"]
-    levels: list[list[np.ndarray]] = [[np.zeros(0, _RUN)] for _ in range(ORDER + 1)]
-    for level, size in least.items():
-        for row in runs.filter((F.col("level") == level) & (F.col("size") >= size)).select("runs").toLocalIterator():
-            levels[level].append(packed_rows(row["runs"], _RUN))
-    merged = [_merged(np.concatenate(x)) for x in levels]
-    for level in range(SHORTEST - 1, -1, -1):
-        rows = merged[level + 1].copy()
-        rows["run"] &= (1 << BITS * (level + 1)) - 1
-        merged[level] = _merged(rows)
-    return symbol_of, Trie([(x["run"], x["n"]) for x in merged]), -float(np.log10(256 - len(common)))
-
-
-_RUN = np.dtype([("run", "<i8"), ("n", "<i8")])
-SHORTEST = 3  # levels below have so few nodes that they follow from this one
-
-
-def _byte_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(256, np.int64)
-    for _, block in blocks(batches):
-        seen += np.bincount(block.lower().data, minlength=256)
-    yield pa.record_batch({"byte": np.arange(256, dtype=np.int32), "n": seen})
-
-
-def _run_counts(symbol_of: np.ndarray, buckets: int):
-    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [np.zeros(0, _RUN)], 0
-        for _, block in blocks(batches):
-            symbols, bounds, _ = _symbols(block, symbol_of)
-            run, n = np.unique(_grams(symbols, bounds), return_counts=True)
-            rows = np.empty(len(run), _RUN)
-            rows["run"], rows["n"] = run, n
-            parts.append(rows)
-            held += len(rows)
-            if held > RUNS_HELD:
-                parts, held = [_merged(np.concatenate(parts))], 0
-        total = _merged(np.concatenate(parts))
-        if len(total):
-            # By the last symbols, so that a bucket can add up the shorter runs too.
-            numbers, data = _sent(total, (total["run"] & ((1 << BITS * (SHORTEST + 1)) - 1)) % buckets)
-            yield pa.record_batch([pa.array(numbers, pa.int32()), pa.array(data, pa.binary())], names=["bucket", "runs"])
-
-    return make
-
-
 def _merged(rows: np.ndarray) -> np.ndarray:
-    rows = rows[np.argsort(rows["run"], kind="stable")]
-    begins = run_starts(rows["run"])
+    """One row per key, in order of the keys, with the sum of its counts."""
+    rows = rows[np.argsort(rows["key"], kind="stable")]
+    begins = run_starts(rows["key"])
     out = rows[begins]
     if len(out):
         out["n"] = np.add.reduceat(rows["n"], begins)
     return out
 
 
-def _run_sums(table: pa.Table) -> pa.Table:
-    rows = _merged(np.concatenate([packed_rows(x, _RUN) for x in table.column("runs").to_pylist()]))
+def _shortened(rows: np.ndarray, level: int) -> np.ndarray:
+    """The counts of the runs' last ``level + 1`` symbols."""
+    rows = rows.copy()
+    rows["key"] &= (1 << BITS * (level + 1)) - 1
+    return _merged(rows)
+
+
+class _Counter:
+    """Distinct keys with how often the learning texts have them."""
+
+    def __init__(self):
+        self.rows, self.held = [np.zeros(0, _COUNT)], 0
+
+    def add(self, keys: np.ndarray, learns: np.ndarray) -> None:
+        for mine, counts in ((learns, True), (~learns, False)):
+            key, n = np.unique(keys[mine], return_counts=True)
+            rows = np.zeros(len(key), _COUNT)
+            rows["key"], rows["n"] = key, n * counts
+            self.rows.append(rows)
+            self.held += len(rows)
+        if self.held > ROWS_HELD:
+            self.rows, self.held = [self.total()], 0
+
+    def total(self) -> np.ndarray:
+        return _merged(np.concatenate(self.rows))
+
+
+def _dealt(rows: np.ndarray, bucket: np.ndarray, buckets: int) -> list[bytes]:
+    """The packed rows of each bucket, in their order."""
+    order = np.argsort(bucket, kind="stable")
+    rows, cuts = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return [packed_columns(rows[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _asker(buckets: int):
+    """What a part of the texts asks each bucket for, and its counts of pairs of symbols."""
+    def ask(table: pa.Table) -> pa.Table:
+        runs, words = _Counter(), _Counter()
+        for batch, block in blocks(table.to_batches()):
+            learns = ~batch.column(2).to_numpy(zero_copy_only=False)
+            block = block.lower()
+            symbols, bounds, _ = _symbols(block)
+            runs.add(_grams(symbols, bounds), np.repeat(learns, np.diff(bounds)))
+            hashes, bounds = block.word_hashes()
+            words.add(hashes.view(np.int64), np.repeat(learns, np.diff(bounds)))
+        run, word = runs.total(), words.total()
+        pairs = _shortened(run[run["n"] > 0], SHORTEST - 1)
+        context = run["key"] >> BITS & ((1 << BITS * SHORTEST) - 1)
+        return pa.table({
+            "bucket": pa.array(range(buckets), pa.int32()),
+            "part": pa.array([table.column("part")[0].as_py()] * buckets, pa.int32()),
+            "runs": pa.array(_dealt(run, _bucket(context, buckets), buckets), pa.binary()),
+            "words": pa.array(_dealt(word, _bucket(word["key"], buckets), buckets), pa.binary()),
+            "pairs": pa.array([packed_columns(pairs)] + [b""] * (buckets - 1), pa.binary())})
+
+    return ask
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = _merged(np.concatenate([packed_rows(x, _COUNT) for x in batch.column(0).to_pylist()]))
+        yield pa.record_batch({"key": rows["key"], "n": rows["n"]})
+
+
+def _answerer(short: np.ndarray):
+    """The corpus' chances of runs and counts of words, for each part that asked a bucket."""
+    def answer(table: pa.Table) -> pa.Table:
+        asked = [packed_rows(x, _COUNT) for x in table.column("runs").to_pylist()]
+        total = _merged(np.concatenate(asked))
+        seen = total[total["n"] > 0]
+        levels = [_shortened(short, level) for level in range(SHORTEST)]
+        levels += [_shortened(seen, level) for level in range(SHORTEST, ORDER + 1)]
+        log = np.log10(Trie([(x["key"], x["n"]) for x in levels]).chance(total["key"]))
+        runs = []
+        for rows in asked:
+            out = np.empty(len(rows), _CHANCE)
+            out["key"], out["log"] = rows["key"], log[np.searchsorted(total["key"], rows["key"])]
+            runs.append(packed_columns(out))
+        asked = [packed_rows(x, _COUNT) for x in table.column("words").to_pylist()]
+        total = _merged(np.concatenate(asked))
+        words = []
+        for rows in asked:
+            rows["n"] = total["n"][np.searchsorted(total["key"], rows["key"])]
+            words.append(packed_columns(rows))
+        first = np.arange(len(words)) == 0
+        return pa.table({"part": table.column("part"), "runs": pa.array(runs, pa.binary()),
+                         "words": pa.array(words, pa.binary()), "tokens": first * int(total["n"].sum()),
+                         "distinct": first * int((total["n"] > 0).sum())})
+
+    return answer
+
+
+class _Lookup:
+    """Values by key, for keys that all have one; much faster than a binary search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        hashes = mix(keys.view(np.uint64))
+        order = np.argsort(hashes)
+        bits = max(len(keys).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(hashes[order], np.arange(1 << bits, dtype=np.uint64) << self.shift)
+        self.keys, self.values = keys[order], values[order]
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.first[(mix(keys.view(np.uint64)) >> self.shift).astype(np.int64)]
+        missed = np.flatnonzero(self.keys[at] != keys)
+        while len(missed):
+            at[missed] += 1
+            missed = missed[self.keys[at[missed]] != keys[missed]]
+        return self.values[at]
+
+
+def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """A part's texts with the sums over their words and symbols."""
+    runs = np.concatenate([packed_rows(x, _CHANCE) for x in answers.column("runs").to_pylist()])
+    words = np.concatenate([packed_rows(x, _COUNT) for x in answers.column("words").to_pylist()])
+    chance = _Lookup(np.ascontiguousarray(runs["key"]), runs["log"].astype(np.float64))
+    times = _Lookup(np.ascontiguousarray(words["key"]), words["n"])
     out = []
-    for level in range(ORDER, SHORTEST - 1, -1):
-        rows["run"] &= (1 << BITS * (level + 1)) - 1
-        rows = _merged(rows)
-        size = np.ceil(np.log2(rows["n"] + 1)).astype(int)
-        out += [(level, int(one), int((size == one).sum()), packed_columns(rows[size == one])) for one in np.unique(size)]
-    level, size, nodes, runs = zip(*out, strict=True)
-    return pa.table({"level": pa.array(level, pa.int32()), "size": pa.array(size, pa.int32()),
-                     "nodes": pa.array(nodes, pa.int64()), "runs": pa.array(runs, pa.binary())})
+    for batch, block in blocks(texts.to_batches()):
+        block = block.lower()
+        symbols, begins, count = _symbols(block)
+        hashes, bounds = block.word_hashes()
+        n = times(hashes.view(np.int64))
+        out.append(pa.record_batch([
+            batch.column(1), batch.column(3), pa.array(count + 1), pa.array(sums(n > 0, bounds)),
+            pa.array(sums(np.log10(n + 1), bounds)), pa.array(sums(chance(_grams(symbols, begins)), begins))],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "log", "score"]))
+    return pa.Table.from_batches(out)

@@ -149,6 +149,38 @@ def test_chances_after_a_context_sum_to_one():
         assert trie.chance((int(context) << BITS) + np.arange(SYMBOLS)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_use_all_contexts_and_all_bytes(spark):
+    """Chances follow from plain counts of every context, also in a script that is rare in the corpus."""
+    rng = random.Random(6)
+    letters = "".join(map(chr, [*range(97, 123), *range(0x3B1, 0x3C9), *range(0x430, 0x450)]))
+    texts = {i: " ".join("".join(rng.choices(letters, k=4)) for _ in range(50)) for i in range(40)}
+    texts[40] = texts[41] = texts[42] = "\u0561\u0562\u0563\u0564 \u0565\u0566" * 3
+    symbols = {i: b"\n" * 5 + t.encode() + b"\n" for i, t in texts.items()}
+    seen = {}
+    for i, data in symbols.items():
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            for at in range(5, len(data)):
+                for size in range(6):
+                    seen.setdefault(data[at - size:at], Counter())[data[at]] += 1
+
+    def chance(context, symbol):
+        below = (lambda s: chance(context[1:], s)) if context else lambda s: 1 / 256
+        after = seen.get(context)
+        if not after:
+            return below(symbol)
+        total = sum(after.values()) + len(after)
+        if symbol in after:
+            return after[symbol] / total
+        return len(after) / total * below(symbol) / (1 - sum(map(below, after)))
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in score_texts(docs).collect():
+        data = symbols[r.doc_id]
+        if r.doc_id % 4 == 0 or r.held_out:
+            expected = sum(math.log10(chance(data[at - 5:at], data[at])) for at in range(5, len(data)))
+            assert r.score == pytest.approx(expected, rel=1e-4)
+
+
 @pytest.mark.parametrize("operator", [ngram_components, repeat_counts, byte_repeat_counts, judge_quality, mix_counts,
                                       score_texts])
 def test_empty_tables_and_null_ids(spark, operator):
