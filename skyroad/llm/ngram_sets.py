@@ -58,9 +58,10 @@ class Branches:
     def __init__(self, percent: int):
         self.percent = percent
         # A set of at most this size is similar only to an equal one.
-        limits = [100 // (100 - percent) if percent < 100 else 2**40]
+        limits = [99 // (100 - percent) if percent < 100 else 2**40]
         while limits[-1] < 2**40:
-            limits.append(max(limits[-1] + 1, limits[-1] * 5 // 4))
+            # No set is similar to one beyond the next class.
+            limits.append(max(limits[-1] + 1, limits[-1] * 5 // 4, limits[-1] * 100 // percent))
         self.limits = np.array(limits)
         apart = 2 * self.limits * (100 - percent) // (100 + percent)
         self.spare = 1 + (apart + 1) // 8

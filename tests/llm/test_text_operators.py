@@ -15,6 +15,7 @@ import pytest
 from skyroad.llm.byte_repeats import byte_repeat_counts
 from skyroad.llm.language_model import BITS, SYMBOLS, Trie, score_texts
 from skyroad.llm.ngram_join import keep_first, ngram_components
+from skyroad.llm.ngram_sets import Branches
 from skyroad.llm.passages import remove_repeats, repeat_counts
 from skyroad.llm.quality_rules import judge_quality, keep_good
 from skyroad.llm.source_mixing import mix_counts, mix_sources
@@ -66,6 +67,16 @@ def test_components_equal_all_pairs(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+@pytest.mark.parametrize(("percent", "small", "large"), [(80, 4, 5), (80, 8, 10), (85, 17, 20), (60, 3, 5), (60, 60, 100), (50, 40, 80)])
+def test_barely_similar_sets_share_a_branch(percent, small, large):
+    rng = np.random.default_rng(8)
+    for _ in range(50):
+        grams = rng.integers(0, 2**64, large, dtype=np.uint64)
+        both = np.concatenate([np.sort(grams[:small]), np.sort(grams)])
+        keys, owner = Branches(percent).keys(both, np.array([0, small, small + large]))
+        assert set(keys[owner == 0]) & set(keys[owner == 1])
+
+
 def test_word_runs_removed_as_by_scanning(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
