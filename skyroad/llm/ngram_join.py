@@ -44,6 +44,12 @@ def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFram
     equal texts link. A null doc_id links like any other and is the smallest only
     where no other id is in reach. Other columns are not read.
     """
+    return _labelled(docs, n, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _labelled(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The columns of ``ngram_components``, ``text_key``, and ``root``, which tells components
+    apart where ids repeat; it is null without words."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sets = stored(texts.mapInArrow(_describer(n), "doc_id long, text_key long, n_shingles long, set_key long"), "sets")
@@ -79,20 +85,25 @@ def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFram
     joined = first.join(roots, "set_key", "left").select(
         "set_key", "first", F.coalesce("component", "set_key").alias("root"))
     least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = joined.join(least, "root").select("set_key", "component_id")
+    labels = joined.join(least, "root").select("set_key", "root", "component_id")
     return sets.join(labels, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The document with the smallest doc_id of each component, with all its columns.
 
-    Documents without words stay. Of rows that share the kept doc_id one stays.
+    Documents without words stay. Different texts may share an id or have none: a row is
+    told by its id and text, and of rows that share both one stays.
     """
-    firsts = ngram_components(docs, n, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = firsts.select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id")
-    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).dropDuplicates(["doc_id"]).select("row.*")
+    rows = _labelled(docs, n, percent)
+    # Ids before nulls; the text decides between equal ids.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    firsts = rows.filter(F.col("root").isNotNull()).groupBy("root").agg(F.min(place).alias("at")).select("at.doc_id", "at.text_key")
+    kept = firsts.union(rows.filter(F.col("root").isNull()).select("doc_id", "text_key").distinct()).toDF("kept_id", "kept_key")
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    return found.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))).dropDuplicates(
+        ["doc_id", "text_key"]).select("row.*")
 
 
 def near_duplicates_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,13 @@ def test_components_equal_all_pairs(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_different_texts_without_own_ids_stay(spark):
+    texts = [(None, "a b c d e f"), (None, "g h i j k l"), (7, "m n o p q r"), (7, "s t u v w x"), (7, "s t u v w x"),
+             (8, "M N O P Q R"), (None, "m n o p q r")]
+    kept = keep_first(spark.createDataFrame(texts, "doc_id long, text string"), 5, 80)
+    assert sorted(r.text for r in kept.collect()) == [t for _, t in texts[:4]]
+
+
 @pytest.mark.parametrize(("percent", "small", "large"), [(80, 4, 5), (80, 8, 10), (85, 17, 20), (60, 3, 5), (60, 60, 100), (50, 40, 80)])
 def test_barely_similar_sets_share_a_branch(percent, small, large):
     rng = np.random.default_rng(8)
