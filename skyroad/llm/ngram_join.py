@@ -12,7 +12,7 @@ Two documents link when their distinct word n-grams overlap in at least
    the tree counts overlaps with all sets at once, shares the counts of common
    beginnings, and leaves a branch as soon as the rest is too short for a link.
 
-Only connecting links leave a task, never all pairs of a group.
+Only connecting links and each set's number of links leave a task, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -35,16 +35,17 @@ BLOCK_NGRAMS = 500_000
 
 
 def ngram_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest doc_id that links reach, its own included.
+    ``n_links`` is how many other rows the document links to.
     Words are compared without regard to A-Z case. A text that is null, empty or
     blank has no n-grams and is a component of its own; one of fewer than ``n``
     words has its whole sequence as its only n-gram. Repeated rows stay repeated,
     equal texts link. A null doc_id links like any other and is the smallest only
     where no other id is in reach. Other columns are not read.
     """
-    return _labelled(docs, n, percent).select("doc_id", "n_shingles", "component_id")
+    return _labelled(docs, n, percent).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def _labelled(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -61,33 +62,37 @@ def _labelled(docs: DataFrame, n: int, percent: int) -> DataFrame:
     clusters = _components(near)
 
     members = sets.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("at"), F.first("n_shingles").alias("size"))
+        F.min(F.struct("doc_id", "text_key")).alias("at"), F.first("n_shingles").alias("size"),
+        F.count(F.lit(1)).alias("copies"))
     members = members.join(clusters, "set_key")
     # A cluster too large for one task is cut into blocks, and every two blocks meet.
     parts = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("parts"))
     members = members.join(parts, "component").select(
-        "component", "set_key", "parts", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int").alias("part"),
+        "component", "set_key", "copies", "parts", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int").alias("part"),
         F.col("at.doc_id").alias("doc_id"), F.col("at.text_key").alias("text_key"))
     t = texts.alias("t")
     m = members.alias("m")
     placed = m.join(t, F.col("m.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("m.text_key") == F.col("t.text_key")))
     placed = placed.select(
-        "component", "set_key", "part", "text",
+        "component", "set_key", "copies", "part", "text",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
         "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "set_key", "part", "text")
+        "set_key", "copies", "part", "text")
     links = stored(placed.groupBy("component", "low", "high").applyInArrow(
-        _tree_links(n, percent), "hub long, set_key long"), "links")
-    roots = _components(links)
-
-    first = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    joined = first.join(roots, "set_key", "left").select(
-        "set_key", "first", F.coalesce("component", "set_key").alias("root"))
+        _tree_links(n, percent), "hub long, set_key long, n_links long"), "links")
+    roots = _components(links.filter(F.col("hub").isNotNull()))
+    others = links.filter(F.col("hub").isNull()).groupBy("set_key").agg(F.sum("n_links").alias("others"))
+
+    first = sets.filter("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    joined = first.join(roots, "set_key", "left").join(others, "set_key", "left").select(
+        "set_key", "first", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "set_key").alias("root"))
     least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = joined.join(least, "root").select("set_key", "root", "component_id")
+    labels = joined.join(least, "root").select("set_key", "root", "component_id", "n_links")
     return sets.join(labels, "set_key", "left").select(
-        "doc_id", "text_key", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_first(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -207,6 +212,7 @@ def _meet(table: pa.Table) -> pa.Table:
 
 
 def _tree_links(n: int, percent: int):
+    """Connecting links, and in rows without a hub how many documents a set links to."""
     def link(table: pa.Table) -> pa.Table:
         keys = table.column("set_key").to_numpy()
         part = table.column("part").to_numpy()
@@ -216,15 +222,19 @@ def _tree_links(n: int, percent: int):
         for _, block in blocks(table.select(["text"]).take(pa.array(once)).to_batches()):
             grams, bounds = ngram_sets(block.lower(), n)
             sets += [grams[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        left, right = tree_join(sets, percent, part[once] if across else None)
-        return pa.table({"hub": keys[once][left], "set_key": keys[once][right]})
+        left, right, met = tree_join(sets, percent, table.column("copies").to_numpy()[once], part[once] if across else None)
+        some = np.flatnonzero(met)
+        return pa.table({"hub": pa.array([*keys[once][left].tolist(), *[None] * len(some)], pa.int64()),
+                         "set_key": keys[once][np.concatenate([right, some])],
+                         "n_links": np.concatenate([np.zeros(len(left), np.int64), met[some]])})
 
     return link
 
 
-def tree_join(sets: list[np.ndarray], percent: int,
-              side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the sets of which ``percent`` of the union is shared.
+def tree_join(sets: list[np.ndarray], percent: int, copies: np.ndarray,
+              side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links that connect the sets of which ``percent`` of the union is shared, and per set
+    the sum of ``copies`` of all sets it links to.
 
     With ``side``, only sets of different sides are compared. Links within a
     component beyond those that connect it are left out.
@@ -261,6 +271,7 @@ def tree_join(sets: list[np.ndarray], percent: int,
 
     root = np.arange(count)
     left, right = [], []
+    links = np.zeros(count, np.int64)
     stack = [(0, np.zeros(count, np.int64))]
     common = 0
     for at, i in enumerate(walk):
@@ -274,7 +285,7 @@ def tree_join(sets: list[np.ndarray], percent: int,
             depth = common
             stack.append((depth, overlap))
         need = -(-percent * (sizes[i] + sizes) // (100 + percent))
-        partners = root != root[i]
+        partners = np.arange(count) != i
         if side is not None:
             partners &= side != side[i]
         while partners.any():
@@ -284,9 +295,10 @@ def tree_join(sets: list[np.ndarray], percent: int,
             ahead = min(len(path), max(depth + 16, len(path) - int(need[partners].min()) + 1))
             overlap = overlap + met(path[depth:ahead])
             depth = ahead
-        for j in np.flatnonzero(partners):
+        links[i] = copies[partners].sum()
+        for j in np.flatnonzero(partners & (root != root[i])):
             if root[j] != root[i]:
                 root[root == root[j]] = root[i]
                 left.append(i)
                 right.append(j)
-    return np.array(left, np.int64), np.array(right, np.int64)
+    return np.array(left, np.int64), np.array(right, np.int64), links

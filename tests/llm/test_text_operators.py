@@ -60,8 +60,10 @@ def test_components_equal_all_pairs(docs, rows):
                 if x and y and root[a] != root[b] and 100 * len(x & y) >= 85 * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
                     changed = True
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(docs).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in sets.items()}
+    links = {i: sum(bool(x and y) and i != j and 100 * len(x & y) >= 85 * len(x | y) for j, y in sets.items())
+             for i, x in sets.items()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_components(docs).collect()}
+    assert got == {i: (len(s), root[i], links[i]) for i, s in sets.items()}
     kept = keep_first(docs, 4, 85)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
