@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from skyroad.llm.labelled import held_out, training_sample
+from skyroad.llm.labelled import held_out, log_odds_shift, training_sample
 from skyroad.llm.textblocks import TextBlock, blocks, byte_rolling
 
 SLOTS = 1 << 18
@@ -174,6 +174,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
     model.scores = np.frombuffer(rows[0]["scores"], np.float32)
     model.decay, model.factor = rows[0]["law"][:2]
     model.curve = np.array(rows[0]["law"][2:])
+    model.curve[0] += log_odds_shift(labels, "toxic")
     return model
 
 
