@@ -23,12 +23,14 @@ SLOTS = 1 << 18
 PRIOR = 50.0
 BEGINNINGS = (4, 6)
 SIGNIFICANT = 0.05
+_PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _slots(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Score table places of each word of the texts, and of its first four and six bytes.
+def _slots(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Score table places of each word of the texts, and of its first four and six bytes,
+    the number of each text's first word, and where the words start and end.
 
     Words are letter runs without regard to A-Z case. Their beginnings tell more than
     the whole word where endings vary.
@@ -38,7 +40,7 @@ def _slots(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     hashes = byte_rolling(block.data)
     places = [hashes(starts, ends)] + [
         hashes(starts, np.minimum(starts + size, ends)) * np.uint64(2 * size + 1) for size in BEGINNINGS]
-    return (np.stack(places) >> np.uint64(46)).astype(np.int64), bounds
+    return (np.stack(places) >> np.uint64(46)).astype(np.int64), bounds, starts, ends
 
 
 def word_scores(toxic: np.ndarray, other: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
@@ -58,22 +60,22 @@ def word_scores(toxic: np.ndarray, other: np.ndarray, texts: tuple[int, int]) ->
     return np.where(sure, odds, np.clip(odds, -1.0, 0.0)) - 0.2
 
 
-def segments(scores: np.ndarray) -> list[float]:
-    """The scores of all maximal-scoring segments, in one pass (Ruzzo and Tompa)."""
+def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """Start, end and score of all maximal-scoring segments, in one pass (Ruzzo and Tompa)."""
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    open_segments: list[tuple[float, float]] = []
+    open_segments: list[tuple[float, float, int, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
-        left, right = float(total[at]), float(total[at + 1])
+        left, right, start = float(total[at]), float(total[at + 1]), at
         while True:
             back = len(open_segments) - 1
             while back >= 0 and open_segments[back][0] >= left:
                 back -= 1
             if back < 0 or open_segments[back][1] >= right:
-                open_segments.append((left, right))
+                open_segments.append((left, right, start, at + 1))
                 break
-            left = open_segments[back][0]
+            left, _, start, _ = open_segments[back]
             del open_segments[back:]
-    return [right - left for left, right in open_segments]
+    return [(start, end, right - left) for left, right, start, end in open_segments]
 
 
 class Model:
@@ -85,34 +87,47 @@ class Model:
         values = self._values(slots)
         harmless = values[np.repeat(labels == 0, np.diff(bounds))]
         self.decay = _decay(harmless)
-        best = np.array([max(segments(values[a:b]), default=0.0)
+        best = np.array([max((score for *_, score in segments(values[a:b])), default=0.0)
                          for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
         lengths = np.maximum(np.diff(bounds), 1)
         clean = labels == 0
         # E[exp(-decay * best) * length] is what the law's constant balances.
         self.factor = 1 / max(np.mean(lengths[clean] * np.exp(-self.decay * best[clean])), 1e-9) if clean.any() else 1.0
-        self.curve = _logistic(self._features(slots, bounds), labels)
+        self.curve = _logistic(self._features(slots, bounds)[0], labels)
 
     def _values(self, slots: np.ndarray) -> np.ndarray:
         """A word's score is the best of its own and its beginnings'."""
         return self.scores[slots].max(axis=0)
 
-    def _features(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _features(self, slots: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """What the curve takes of each text, and the text's significant segments."""
         rows = np.zeros((len(bounds) - 1, 3))
         rows[:, 0] = 1
         values = self._values(slots)
+        significant = []
         for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            found = np.array(segments(values[a:b]))
-            if len(found):
-                expected = self.factor * (b - a) * np.exp(-self.decay * found)  # as many by chance
-                rows[row, 1] = min(max(-np.log(max(expected.min(), 1e-15)), -5), 30)
-                rows[row, 2] = min((expected < SIGNIFICANT).sum(), 5)
-            else:
-                rows[row, 1] = -5
-        return rows
-
-    def probability(self, block: TextBlock) -> np.ndarray:
-        return 1 / (1 + np.exp(-self._features(*_slots(block)) @ self.curve))
+            found = np.array(segments(values[a:b])).reshape(-1, 3)
+            expected = self.factor * (b - a) * np.exp(-self.decay * found[:, 2])  # as many by chance
+            significant.append(found[expected < SIGNIFICANT] + [a, a, 0])
+            rows[row, 1] = min(max(-np.log(max(expected.min(), 1e-15)), -5), 30) if len(found) else -5
+            rows[row, 2] = min(len(significant[-1]), 5)
+        return rows, significant
+
+    def judge(self, block: TextBlock) -> tuple[np.ndarray, pa.Array]:
+        """Each text's probability and its significant passages."""
+        slots, bounds, starts, ends = _slots(block)
+        rows, significant = self._features(slots, bounds)
+        found = np.concatenate(significant)
+        sizes = [len(x) for x in significant]
+        # Places count characters: bytes that do not continue one.
+        place = np.concatenate([[0], np.cumsum(block.data & 0xC0 != 0x80)])
+        text = np.repeat(place[block.offsets[:-1]], sizes)
+        first, last = found[:, 0].astype(np.int64), found[:, 1].astype(np.int64) - 1
+        passages = pa.StructArray.from_arrays(
+            [pa.array(place[starts[first]] - text), pa.array(place[ends[last]] - text), pa.array(found[:, 2])],
+            ["start", "end", "score"])
+        return 1 / (1 + np.exp(-rows @ self.curve)), pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), passages)
 
 
 def _decay(scores: np.ndarray) -> float:
@@ -144,7 +159,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slots, sizes, labels = [], [], []
     for batch, block in blocks(batches):
-        s, bounds = _slots(block)
+        s, bounds, *_ = _slots(block)
         slots.append(s)
         sizes.append(np.diff(bounds))
         labels.append(batch.column(1).to_numpy())
@@ -179,7 +194,12 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
+    """Per row of ``docs``: ``doc_id``, ``held_out``, ``score``, ``predicted`` and ``passages``.
+
+    ``passages`` are the toxic passages that chance hardly explains, in order: ``start``
+    and ``end`` in characters of the text, counted from 0 and without the end, and the
+    sum of their words' scores. The score of the text follows from how
+    sure its best passage is and how many there are.
 
     A null or empty text has no segment and scores low. Only texts are scored; the
     other columns and the labels of a document never count. Without labelled
@@ -189,13 +209,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in blocks(batches):
-            chance = np.zeros(len(block)) if model is None else model.probability(block)
+            if model is None:
+                chance, found = np.zeros(len(block)), pa.array([[]] * len(block), _PASSAGES)
+            else:
+                chance, found = model.judge(block)
             yield pa.record_batch([batch.column(0).cast(pa.int64()), batch.column(2), pa.array(chance),
-                                   pa.array((chance >= 0.5).astype(np.int32))],
-                                  names=["doc_id", "held_out", "score", "predicted"])
+                                   pa.array((chance >= 0.5).astype(np.int32)), found],
+                                  names=["doc_id", "held_out", "score", "predicted", "passages"])
 
     return docs.select("doc_id", "text", held_out().alias("held_out")).mapInArrow(
-        score, "doc_id long, held_out boolean, score double, predicted int")
+        score, "doc_id long, held_out boolean, score double, predicted int, "
+        "passages array<struct<start:long,end:long,score:double>>")
 
 
 def score_toxicity_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
+import numpy as np
 import pytest
 
 from skyroad.llm.labelled import held_out, log_odds_shift
+from skyroad.llm.toxicity import score_toxicity, segments
 
 
 def test_odds_follow_the_shares_of_all_labels(spark):
@@ -15,3 +18,27 @@ def test_odds_follow_the_shares_of_all_labels(spark):
     assert log_odds_shift(labels, "toxic", per_class=10) == pytest.approx(math.log(toxic / clean))
     assert log_odds_shift(labels, "toxic", per_class=toxic) == pytest.approx(math.log(toxic / clean))
     assert log_odds_shift(labels, "toxic", per_class=400) == 0
+
+
+def test_segments_have_their_places():
+    assert segments(np.array([-1.0, 2.0, -1.0, 3.0, -9.0, 1.0])) == [(1, 4, 4.0), (5, 6, 1.0)]
+
+
+def test_passages_are_found_in_the_text(spark):
+    """Invented words stand for harmless and for toxic ones."""
+    rng = random.Random(5)
+    mild, bad = [f"größe{chr(97 + i)}" for i in range(26)], ["zorgik", "vexulp", "quibbat"]
+    rows = []
+    for i in range(600):
+        words = rng.choices(mild, k=60)
+        if i % 2:
+            words[20:20] = rng.choices(bad, k=12)
+        rows.append((i, " ".join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for r in score_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")).collect():
+        text = rows[r.doc_id][1]
+        found = [text[p.start:p.end].split() for p in r.passages]
+        assert found == ([text.split()[20:32]] if r.doc_id % 2 else [])
+        assert r.predicted == r.doc_id % 2
+    none = score_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic").limit(0))
+    assert {(r.score, len(r.passages)) for r in none.collect()} == {(0.0, 0)}
