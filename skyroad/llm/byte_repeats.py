@@ -1,12 +1,12 @@
-"""Removing byte strings that an earlier document has, by prefix-free parsing.
+"""Removing byte strings that an earlier document has, by phrases that meet at triggers.
 
 A rolling hash puts triggers into the texts, at least one into every ``length``
 bytes, and at the same place of equal strings. The strings that share a trigger
 form a phrase. Where a trigger occurs in one document only, nothing repeats, and
-that part of the text is left alone. The other phrases meet by trigger: distinct
-phrases make up a dictionary, their occurrences the parse. The dictionary's
-suffixes are sorted, and together with the parse they tell of every string the
-earliest document that has it, without sorting the corpus itself.
+that part of the text is left alone. The other phrases meet by trigger. There each
+distinct phrase is kept once, and its strings of ``length`` bytes are sorted: equal
+ones become neighbours and tell the earliest document that has them, without
+sorting the corpus itself.
 """
 
 from __future__ import annotations
