@@ -202,7 +202,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     A row with 0 words has the number of all words of a language.
     """
     spark = docs.sparkSession
-    buckets, parts = bucket_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = parts = bucket_count(spark)
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"),
         F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("language_key", F.xxhash64("lang"))
