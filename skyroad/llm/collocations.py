@@ -23,8 +23,8 @@ from skyroad.llm.textblocks import Rolling, TextBlock, blocks, byte_hashes, mix,
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
-_BLOCK_BYTES = 4_000_000
-_ROWS_HELD = 3_000_000
+_BLOCK_BYTES = 2_000_000
+_ROWS_HELD = 1_000_000
 _COUNT = np.dtype([("key", "<u8"), ("n", "<i8")])
 _ASKED = "bucket int, part int, rows binary"
 
@@ -208,10 +208,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
         F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("language_key", F.xxhash64("lang"))
     dealt = texts.groupBy("part")
     adder = _adder(min_count)
-    short = stored(texts.groupBy("part").applyInArrow(_short_counter(buckets), _ASKED), "short-runs")
-    short = stored(short.groupBy("bucket").applyInArrow(adder, "part int, keys binary"), "frequent-pairs")
-    long = stored(dealt.cogroup(short.groupBy("part")).applyInArrow(_long_counter(buckets, max_words), _ASKED), "long-runs")
-    long = stored(long.groupBy("bucket").applyInArrow(adder, "part int, keys binary"), "frequent-runs")
+    # The counts go straight to the tasks that add them up; only the frequent ones are kept.
+    asked = dealt.applyInArrow(_short_counter(buckets), _ASKED)
+    short = stored(asked.groupBy("bucket").applyInArrow(adder, "part int, keys binary"), "frequent-pairs")
+    asked = dealt.cogroup(short.groupBy("part")).applyInArrow(_long_counter(buckets, max_words), _ASKED)
+    long = stored(asked.groupBy("bucket").applyInArrow(adder, "part int, keys binary"), "frequent-runs")
     phrases = dealt.cogroup(short.unionAll(long).groupBy("part")).applyInArrow(
         _writer(max_words), "lang string, words int, phrase string, n long")
     return stored(phrases.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter(
