@@ -15,21 +15,13 @@ import json
 
 from pyspark.sql import SparkSession
 
-from skyroad import schemas
-from skyroad.plans import ingest, loads, refresh
+from skyroad.plans import ingest, loads, refresh, traffic_files
 from skyroad.session import prepare
 from skyroad.streaming import counts, rollups
 from skyroad.streaming import ingest as stream_ingest
 from skyroad.streaming.common import run_available
 
 
-def _staging(spark: SparkSession, path: str, columns: list[str]):
-    """A staging table; its day partition column, if any, stays for pruning."""
-    table = spark.read.parquet(path)
-    days = [c for c in ("obs_date", "ext_date") if c in table.columns]
-    return table.select(*columns, *days)
-
-
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="skyroad", description=__doc__)
     sub = p.add_subparsers(dest="job", required=True)
@@ -53,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     job("weather-csv-load", "landing", "staging", "refused", batch=True)
     job("traffic-staging-load", "landed-readings", "landed-vertices", "readings", "vertices", "quarantine",
         batch=True)
+    job("traffic-csv-load", "landing", "readings", "vertices", "files", "refused", batch=True)
     job("refresh-weather-3h", "staging", "table", ds=True)
     job("refresh-weather-daily", "staging", "table", "violations", ds=True)
     job("refresh-traffic", "readings", "vertices", "table", ds=True)
@@ -82,16 +75,18 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> dic
     if j == "traffic-staging-load":
         return loads.traffic_staging_load_job(spark, a.landed_readings, a.landed_vertices, a.readings, a.vertices,
                                               a.quarantine, a.batch_id, a.run_ts)
+    if j == "traffic-csv-load":
+        return traffic_files.traffic_csv_load_job(spark, a.landing, a.readings, a.vertices, a.files, a.refused,
+                                                  a.batch_id, a.run_ts)
     if j == "refresh-weather-3h":
-        staging = _staging(spark, a.staging, schemas.RAW_WEATHER_COLUMNS)
+        staging = ingest.read_staging(spark, weather=a.staging)[0]
         return {"days": [str(d) for d in refresh.refresh_weather_facts_3h(spark, staging, a.table, a.run_ts, a.ds)]}
     if j == "refresh-weather-daily":
-        staging = _staging(spark, a.staging, schemas.RAW_WEATHER_COLUMNS)
+        staging = ingest.read_staging(spark, weather=a.staging)[0]
         days = refresh.refresh_weather_facts_daily(spark, staging, a.table, a.violations, a.run_ts, a.ds)
         return {"days": [str(d) for d in days]}
     if j == "refresh-traffic":
-        readings = _staging(spark, a.readings, schemas.RAW_TRAFFIC_COLUMNS)
-        vertices = _staging(spark, a.vertices, schemas.RAW_COORD_COLUMNS)
+        readings, vertices = ingest.read_staging(spark, traffic=a.readings, coord=a.vertices)
         return {"days": [str(d) for d in refresh.refresh_traffic_facts(spark, readings, vertices, a.table,
                                                                         a.run_ts, a.ds)]}
     if j == "stream-weather-ingest":

@@ -57,14 +57,17 @@ def typed_value(raw: Column, data_type: T.DataType) -> Column:
     """Cast checked text to its declared type; NULL when it does not conform.
 
     Integers accept an optional sign and digits only; decimals at most as many
-    integer and fractional digits as their type has; timestamps the UTC form
-    ``2025-09-22 03:14:24[.ffffff]+00:00`` naming a real instant.
+    integer and fractional digits as their type has; booleans ``true`` and ``false``
+    in any case; timestamps the UTC form ``2025-09-22 03:14:24[.ffffff]+00:00``
+    naming a real instant.
     """
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast(data_type))
     if isinstance(data_type, T.DecimalType):
         whole, fraction = data_type.precision - data_type.scale, data_type.scale
         return F.when(raw.rlike(rf"^[+-]?[0-9]{{1,{whole}}}(\.[0-9]{{1,{fraction}}})?\z"), raw.try_cast(data_type))
+    if isinstance(data_type, T.BooleanType):
+        return F.when(F.lower(raw).isin("true", "false"), F.lower(raw) == "true")
     if isinstance(data_type, T.TimestampType):
         return F.when(raw.rlike(_TIMESTAMP_TEXT), raw.try_cast(T.TimestampType()))
     return raw

@@ -27,7 +27,8 @@ from skyroad.functions import (
     utc_date,
 )
 from skyroad.session import as_timestamp, prepare, ts_literal
-from skyroad.sources.sinks import overwrite_partitions
+from skyroad.sources.batches import publish, read_batches
+from skyroad.sources.reading_ids import ids_of
 from skyroad.sources.tables import read_table
 
 # Load instant of the September 2025 backfill; pass run_ts to stamp another run.
@@ -232,21 +233,19 @@ def weather_hourly_ingest_job(
 
     Accepted rows land in the staging table partitioned by observation day
     and batch; rejected responses land in the quarantine table with their
-    reason. Rerunning a batch replaces its partitions, so nothing doubles.
+    reason. Both become visible together. Rerunning a batch replaces its rows
+    in both tables, also rows that have moved to another day.
     """
     run_ts = as_timestamp(run_ts)
     batch = batch_id or default_batch_id(run_ts)
     parsed = weather_parsed(read_envelopes(spark, payloads_path, "weather", fmt)).cache()
     try:
         rows = flatten_weather(parsed, run_ts).drop("fetch_id")
-        staged = rows.withColumn("obs_date", utc_date("data_received_timestamp_utc")).withColumn(
-            "batch_id", F.lit(batch)
-        )
-        overwrite_partitions(staged, staging_path, ["obs_date", "batch_id"])
+        staged = rows.withColumn("obs_date", utc_date("data_received_timestamp_utc"))
         rejects = parsed.filter(F.col("reason").isNotNull()).select(
-            "fetch_id", "city", "fetched_at", "payload", "reason", F.lit(batch).alias("batch_id")
+            "fetch_id", "city", "fetched_at", "payload", "reason"
         )
-        overwrite_partitions(rejects, quarantine_path, ["batch_id"])
+        publish(spark, batch, {staging_path: (staged, "obs_date"), quarantine_path: (rejects, None)})
     finally:
         parsed.unpersist()
     return {"batch_id": batch, "staging": staging_path, "quarantine": quarantine_path}
@@ -264,45 +263,40 @@ def traffic_hourly_ingest_job(
 ) -> dict:
     """Stage one batch of stored traffic responses as readings and vertices.
 
-    Vertices are written before their readings. A reader that starts from the
-    readings (every rollup joins readings to vertices) therefore never sees a
-    reading whose vertices are missing, even if the run fails between the
-    two writes; a replay rewrites both sets of partitions identically.
+    Readings, vertices and rejected responses become visible together: a run
+    that fails between two writes changes nothing for readers. A rerun replaces
+    the batch's rows in all three tables.
     """
     run_ts = as_timestamp(run_ts)
     batch = batch_id or default_batch_id(run_ts)
     parsed = traffic_parsed(read_envelopes(spark, payloads_path, "traffic", fmt), run_ts).cache()
     try:
         day = utc_date("extraction_timestamp_utc")
-        vertices = explode_vertices(parsed).drop("fetch_id")
-        overwrite_partitions(
-            vertices.withColumn("ext_date", day).withColumn("batch_id", F.lit(batch)),
-            vertices_path,
-            ["ext_date", "batch_id"],
-        )
-        readings = flatten_traffic(parsed).drop("fetch_id")
-        overwrite_partitions(
-            readings.withColumn("ext_date", day).withColumn("batch_id", F.lit(batch)),
-            readings_path,
-            ["ext_date", "batch_id"],
-        )
+        vertices = explode_vertices(parsed).drop("fetch_id").withColumn("ext_date", day)
+        readings = flatten_traffic(parsed).drop("fetch_id").withColumn("ext_date", day)
         rejects = parsed.filter(F.col("reason").isNotNull()).select(
-            "fetch_id", "city", "point", "fetched_at", "payload", "reason", F.lit(batch).alias("batch_id")
+            "fetch_id", "city", "point", "fetched_at", "payload", "reason"
         )
-        overwrite_partitions(rejects, quarantine_path, ["batch_id"])
+        publish(spark, batch, {vertices_path: (vertices, "ext_date"), readings_path: (readings, "ext_date"),
+                               quarantine_path: (rejects, None), **ids_of(readings, readings_path)})
     finally:
         parsed.unpersist()
     return {"batch_id": batch, "readings": readings_path, "vertices": vertices_path}
 
 
-def read_staging(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A staging table written by the ingest jobs, without its partition columns."""
-    columns = {
-        "weather": schemas.RAW_WEATHER_COLUMNS,
-        "traffic": schemas.RAW_TRAFFIC_COLUMNS,
-        "coord": schemas.RAW_COORD_COLUMNS,
-    }[kind]
-    return spark.read.parquet(path).select(*columns)
+STAGING = {"weather": schemas.RAW_WEATHER, "traffic": schemas.RAW_TRAFFIC, "coord": schemas.RAW_COORD}
+
+
+def read_staging(spark: SparkSession, **paths: str) -> list[DataFrame]:
+    """Staging tables by kind (``weather``, ``traffic``, ``coord``), all as of one moment.
+
+    Only rows of committed batches are there. The day partition column stays, so
+    that jobs on one day read that day alone.
+    """
+    tables = read_batches(spark, {path: STAGING[kind] for kind, path in paths.items()})
+    days = ("obs_date", "ext_date")
+    return [table.select(*STAGING[kind].names, *[c for c in days if c in table.columns])
+            for kind, table in zip(paths, tables, strict=True)]
 
 
 # -- runs over a data folder --------------------------------------------------
@@ -380,7 +374,7 @@ def staging_append_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_RUN
     payloads = tables_dir.rstrip("/") + "/weather_payloads.parquet"
     for batch in ("first", "second", "second"):
         weather_hourly_ingest_job(spark, payloads, f"{work}/staging", f"{work}/quarantine", run_ts, batch)
-    return read_staging(spark, f"{work}/staging", "weather")
+    return read_staging(spark, weather=f"{work}/staging")[0].select(*schemas.RAW_WEATHER_COLUMNS)
 
 
 def parent_child_load_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_RUN_TS) -> DataFrame:
@@ -390,8 +384,8 @@ def parent_child_load_run(spark: SparkSession, tables_dir: str, run_ts=BACKFILL_
     work = work_dir(spark, "parent-child")
     payloads = tables_dir.rstrip("/") + "/traffic_payloads.parquet"
     traffic_hourly_ingest_job(spark, payloads, f"{work}/readings", f"{work}/vertices", f"{work}/quarantine", run_ts)
-    readings = read_staging(spark, f"{work}/readings", "traffic")
-    vertices = read_staging(spark, f"{work}/vertices", "coord").drop("extraction_timestamp_utc")
+    readings, vertices = read_staging(spark, traffic=f"{work}/readings", coord=f"{work}/vertices")
+    readings, vertices = readings.drop("ext_date"), vertices.drop("extraction_timestamp_utc", "ext_date")
     return readings.join(vertices, F.col("id") == F.col("traffic_data_id"), "inner")
 
 PAYLOAD_SCAN_SQL = """

@@ -86,8 +86,9 @@ def segment_readings(readings: DataFrame, coords: DataFrame, ds: str | dt.date |
     if ds is not None:
         # Vertices are matched to the day's readings by id rather than by
         # their own timestamp, which dirty rows do not always share with
-        # their reading; the id list is one row per reading of the day.
-        v = coords.join(r.select(F.col("id").alias("traffic_data_id")).distinct(), "traffic_data_id", "left_semi")
+        # their reading; the id list is one row per reading of the day. Staged
+        # vertices lie in their reading's day partition, so only that one is read.
+        v = day_partition_filter(coords, "ext_date", ds).join(r.select(F.col("id").alias("traffic_data_id")).distinct(), "traffic_data_id", "left_semi")
     centroids = segment_centroid(v)
     return r.join(centroids, F.col("id") == F.col("traffic_data_id"), "inner").drop("traffic_data_id")
 

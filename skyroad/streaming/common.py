@@ -8,8 +8,7 @@ failure, it overwrites its own partitions instead of adding rows twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,8 +31,8 @@ def prepare_streaming(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def batch_key(spark: SparkSession, batch_id: int) -> Column:
-    """The partition value of a micro-batch: the stream's own id and the batch's number.
+def batch_key(spark: SparkSession, batch_id: int) -> str:
+    """The name of a micro-batch: the stream's own id and the batch's number.
 
     The checkpoint keeps the id, so a replayed batch has its old key, while other
     streams on the same table, and one with a new checkpoint, have keys of their own.
@@ -42,7 +41,7 @@ def batch_key(spark: SparkSession, batch_id: int) -> Column:
     stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if stream is None:
         raise RuntimeError("a micro-batch's key is known only while its stream runs it")
-    return F.lit(f"{stream}-{batch_id}")
+    return f"{stream}-{batch_id}"
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",

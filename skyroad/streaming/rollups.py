@@ -55,10 +55,10 @@ def start_weather_stream_rollup(
     def roll(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            staged = batch.withColumn("obs_date", F.to_date(OBSERVED)).withColumn("batch_id", batch_key(spark, batch_id))
+            staged = batch.withColumn("obs_date", F.to_date(OBSERVED)).withColumn("batch_id", F.lit(batch_key(spark, batch_id)))
             overwrite_partitions(staged, staging_path, ["obs_date", "batch_id"])
             if violations_path is not None:
-                overwrite_partitions(key_violations(batch).withColumn("batch_id", batch_key(spark, batch_id)),
+                overwrite_partitions(key_violations(batch).withColumn("batch_id", F.lit(batch_key(spark, batch_id))),
                                      violations_path, ["batch_id"])
             days = [d for d in touched_partitions(batch, F.to_date(OBSERVED)) if d is not None]
             if not days:
@@ -113,7 +113,7 @@ def start_traffic_stream_rollup(
         batch = batch.persist()
         try:
             day = F.to_date(EXTRACTED)
-            tagged = batch.withColumn("ext_date", day).withColumn("batch_id", batch_key(spark, batch_id))
+            tagged = batch.withColumn("ext_date", day).withColumn("batch_id", F.lit(batch_key(spark, batch_id)))
             readings_path, vertices_path = f"{staging_path}/readings", f"{staging_path}/vertices"
             overwrite_partitions(tagged.filter(F.col("kind") == "reading").select(
                 *schemas.RAW_TRAFFIC_COLUMNS, "ext_date", "batch_id"), readings_path, ["ext_date", "batch_id"])

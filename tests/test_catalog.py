@@ -22,7 +22,7 @@ def test_ingested_rows_are_read_through_the_catalog(spark, sf_small, tmp_path):
     create_tables(spark, "skyroad_staging_test", str(tmp_path / "tables"))
     table = "skyroad_staging_test.raw_weather_data"
     location = table_location(spark, table)
-    weather_hourly_ingest_job(spark, f"{sf_small}/weather_payloads.parquet", location, str(tmp_path / "rejects"))
+    weather_hourly_ingest_job(spark, f"{sf_small}/weather_payloads.parquet", location, str(tmp_path / "tables" / "rejects"))
     spark.sql(f"MSCK REPAIR TABLE {table}")
     assert spark.table(table).count() == spark.read.parquet(location).count() > 0
 
