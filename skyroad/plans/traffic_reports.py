@@ -228,7 +228,7 @@ FROM (SELECT DISTINCT * FROM raw_traffic) GROUP BY ALL
 
 
 # Readings placed on their segment, as the segment reports see them.
-_PLACED_SQL = """
+PLACED_SQL = """
 WITH r AS (SELECT DISTINCT * FROM raw_traffic WHERE city IS NOT NULL AND frc IS NOT NULL),
 v AS (SELECT DISTINCT * FROM raw_coord WHERE traffic_data_id IS NOT NULL),
 c AS (
@@ -245,7 +245,7 @@ FROM r JOIN c ON r.id = c.traffic_data_id
 """
 
 SEGMENT_SPEED_PROFILE_SQL = f"""
-WITH p AS ({_PLACED_SQL})
+WITH p AS ({PLACED_SQL})
 SELECT city, frc, rough_latitude, rough_longitude, CAST(hour_of_day AS INTEGER) AS hour_of_day, count(*) AS readings,
   CAST(sum(CAST(CAST(currentspeed AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 10 // (count(currentspeed) * 1000000) AS DECIMAL(18,1)) / 10
     AS avg_speed,
@@ -254,7 +254,7 @@ FROM p GROUP BY ALL
 """
 
 CLOSURE_EPISODES_SQL = f"""
-WITH p AS (SELECT * FROM ({_PLACED_SQL}) WHERE roadclosure IS NOT NULL),
+WITH p AS (SELECT * FROM ({PLACED_SQL}) WHERE roadclosure IS NOT NULL),
 n AS (
   SELECT *, row_number() OVER (PARTITION BY city, frc, rough_latitude, rough_longitude
                                ORDER BY extraction_timestamp_utc, roadclosure DESC) AS pos
