@@ -6,8 +6,9 @@ part sends each distinct fingerprint once, with its count, and the fingerprints
 the whole corpus has often enough come back to the parts where they occur. Runs of three
 or more words are only counted where all their pairs are frequent.
 
-Fingerprints only choose what to look at. The parts then write out the frequent phrases,
-comparing each occurrence's words, and the counts that decide are those of the texts.
+One part with an occurrence then writes out the text of each frequent phrase. A second,
+independent checksum travels with each fingerprint. Where it shows that different phrases
+share a fingerprint, all parts compare the words themselves and count them anew.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ MAX_WORDS = 5
 TOP = 2000
 _BLOCK_BYTES = 2_000_000
 _ROWS_HELD = 1_000_000
-_COUNT = np.dtype([("key", "<u8"), ("n", "<i8")])
+_PART_BYTES = 8_000_000
+_COUNT = np.dtype([("key", "<u8"), ("check", "<u4"), ("n", "<i8")])
+_ANSWERS = "part int, keys binary, written binary, shared binary"
+_BYTE_CHECKS = np.random.default_rng(12).integers(1, 2**63, 256, dtype=np.uint64)
 _ASKED = "bucket int, part int, rows binary"
 
 _EDGE = np.zeros(256, bool)
@@ -35,12 +39,13 @@ _BETWEEN[[9, 32]] = True
 
 
 def _merged(rows: np.ndarray) -> np.ndarray:
-    """One row per key, in order of the keys, with the sum of its counts."""
+    """One row per key, in order of the keys, with the sum of its counts; its check is 0 if they differ."""
     rows = rows[np.argsort(rows["key"], kind="stable")]
     begins = run_starts(rows["key"])
     out = rows[begins]
     if len(out):
         out["n"] = np.add.reduceat(rows["n"], begins)
+        out["check"] *= np.minimum.reduceat(rows["check"], begins) == np.maximum.reduceat(rows["check"], begins)
     return out
 
 
@@ -56,6 +61,8 @@ class _Words:
         language = batch.column(batch.schema.get_field_index("language_key")).to_numpy().view(np.uint64)
         self.language = language[self.text]
         self.rolling = Rolling(byte_hashes(self.data, self.starts, self.ends))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CHECKS[self.data])])
+        self.checking = Rolling(total[self.ends] - total[self.starts])
 
     def whole(self, size: int) -> np.ndarray:
         """Where runs of ``size`` words begin that no piece's edge cuts."""
@@ -65,18 +72,24 @@ class _Words:
     def fingerprints(self, begins: np.ndarray, size: int) -> np.ndarray:
         return mix(self.rolling(begins, begins + size) ^ self.language[begins])
 
+    def counts(self, begins: np.ndarray, size: int) -> np.ndarray:
+        """The chosen runs by fingerprint, each with its checksum, which is never 0."""
+        rows = np.empty(len(begins), _COUNT)
+        rows["key"], rows["n"] = self.fingerprints(begins, size), 1
+        rows["check"] = (self.checking(begins, begins + size) ^ self.language[begins]) >> np.uint64(32) | np.uint64(1)
+        return _merged(rows)
 
-class _Known:
-    """Whether fingerprints are among the frequent ones."""
 
-    def __init__(self, answers: pa.Table):
-        keys = [np.frombuffer(x, np.uint64) for x in answers.column("keys").to_pylist()]
-        self.keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]))
+def _keys(answers: pa.Table, column: str) -> np.ndarray:
+    found = [np.frombuffer(x, np.uint64) for x in answers.column(column).to_pylist()]
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]))
 
-    def __call__(self, asked: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(asked), bool)
-        return self.keys[np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)] == asked
+
+def _among(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Whether each asked fingerprint is one of the sorted keys."""
+    if not len(keys):
+        return np.zeros(len(asked), bool)
+    return keys[np.minimum(np.searchsorted(keys, asked), len(keys) - 1)] == asked
 
 
 def _counted(texts: pa.Table, buckets: int, choose) -> pa.Table:
@@ -84,9 +97,7 @@ def _counted(texts: pa.Table, buckets: int, choose) -> pa.Table:
     held, size = [np.zeros(0, _COUNT)], 0
     for batch, block in blocks(texts.to_batches(), size=_BLOCK_BYTES):
         words = _Words(batch, block)
-        for key, n in (np.unique(x, return_counts=True) for x in choose(words)):
-            rows = np.empty(len(key), _COUNT)
-            rows["key"], rows["n"] = key, n
+        for rows in choose(words):
             held.append(rows)
             size += len(rows)
         if size > _ROWS_HELD:
@@ -104,7 +115,7 @@ def _counted(texts: pa.Table, buckets: int, choose) -> pa.Table:
 def _short_counter(buckets: int):
     def choose(words: _Words):
         for size in (1, 2):
-            yield words.fingerprints(words.whole(size), size)
+            yield words.counts(words.whole(size), size)
 
     return lambda texts: _counted(texts, buckets, choose)
 
@@ -112,16 +123,16 @@ def _short_counter(buckets: int):
 def _long_counter(buckets: int, max_words: int):
     """Counts runs of three and more words whose pairs are all frequent."""
     def count(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known = _Known(answers)
+        known = _keys(answers, "keys")
 
         def choose(words: _Words):
             pairs = words.whole(2)
             good = np.zeros(len(words.starts) + 1, np.int64)
-            good[pairs + 1] = known(words.fingerprints(pairs, 2))
+            good[pairs + 1] = _among(known, words.fingerprints(pairs, 2))
             total = np.cumsum(good)
             for size in range(3, max_words + 1):
                 begins = words.whole(size)
-                yield words.fingerprints(begins[total[begins + size - 1] - total[begins] == size - 1], size)
+                yield words.counts(begins[total[begins + size - 1] - total[begins] == size - 1], size)
 
         return _counted(texts, buckets, choose)
 
@@ -129,70 +140,70 @@ def _long_counter(buckets: int, max_words: int):
 
 
 def _adder(min_count: int):
-    """Per part that asked, those of its fingerprints that all parts together have often enough."""
+    """What each part that asked learns about its fingerprints.
+
+    ``keys`` are those that all parts together have often enough. Each of them is in the
+    ``written`` of one part, with its total, or in the ``shared`` of all its parts if
+    different phrases have it.
+    """
     def add(asked: pa.Table) -> pa.Table:
         rows = [packed_rows(x, _COUNT) for x in asked.column("rows").to_pylist()]
         total = _merged(np.concatenate(rows))
-        frequent = total["key"][total["n"] >= min_count]
-        keys = [np.intersect1d(frequent, x["key"], assume_unique=True).tobytes() for x in rows]
-        return pa.table({"part": asked.column("part"), "keys": pa.array(keys, pa.binary())})
+        total = total[total["n"] >= min_count]
+        free = total["check"] > 0
+        keys, written, shared = [], [], []
+        for mine in rows:
+            at = np.flatnonzero(_among(mine["key"], total["key"]))
+            keys.append(total["key"][at].tobytes())
+            shared.append(total["key"][at[total["check"][at] == 0]].tobytes())
+            first = at[free[at]]
+            written.append(packed_columns(total[first]))
+            free[first] = False
+        answers = pa.table({"part": asked.column("part"), **{name: pa.array(column, pa.binary()) for name, column in (
+            ("keys", keys), ("written", written), ("shared", shared))}})
+        return answers.filter(pa.array([len(x) > 0 for x in keys], pa.bool_()))
 
     return add
 
 
 def _writer(max_words: int):
-    """The text and count of each frequent phrase of a part, and with 0 words the number of all words."""
+    """The text and count of each phrase that is a part's to write, and with 0 words the number of all words."""
     def write(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, found = _Known(answers), []
+        shared, found = _keys(answers, "shared"), []
+        rows = [packed_rows(x, _COUNT) for x in answers.column("written").to_pylist()]
+        mine = _merged(np.concatenate([np.zeros(0, _COUNT), *rows]))
         for batch, block in blocks(texts.to_batches(), size=_BLOCK_BYTES):
             words = _Words(batch, block)
             languages = batch.column(batch.schema.get_field_index("lang")).dictionary_encode()
-            language, names = languages.indices.to_numpy()[words.text], languages.dictionary.to_pylist()
-            number = _word_numbers(words)
+            language, names = languages.indices.to_numpy()[words.text], np.array(languages.dictionary.to_pylist(), object)
             for size in range(1, max_words + 1):
                 begins = words.whole(size)
                 keys = words.fingerprints(begins, size)
-                frequent = known(keys)
-                keys, begins = keys[frequent], begins[frequent]
-                order = np.argsort(keys, kind="stable")
-                keys, begins = keys[order], begins[order]
-                first = run_starts(keys)
-                leader = np.repeat(begins[first], np.diff(np.append(first, len(keys))))
-                same = language[begins] == language[leader]
-                for i in range(size):
-                    same &= number[begins + i] == number[leader + i]
-                # Occurrences that only share the fingerprint are written one by one.
-                chosen = np.concatenate([begins[first], begins[~same]])
-                counts = np.concatenate([np.add.reduceat(same.astype(np.int64), first) if len(first) else first,
-                                         np.ones(np.count_nonzero(~same), np.int64)])
-                found.append(_phrases(words, chosen, size, [names[i] for i in language[chosen]], counts))
-            count = np.bincount(language, minlength=len(names))
-            found.append(pa.table({"lang": pa.array(names, pa.string()), "words": pa.array([0] * len(names), pa.int32()),
-                                   "phrase": pa.array([""] * len(names), pa.string()), "n": count.astype(np.int64)}))
+                hits = np.flatnonzero(_among(mine["key"], keys))
+                new, first = np.unique(keys[hits], return_index=True)
+                place = np.searchsorted(mine["key"], new)
+                chosen = begins[hits[first]]
+                found.append(_phrases(words, chosen, size, names[language[chosen]], mine["n"][place]))
+                mine = np.delete(mine, place)
+                begins = begins[_among(shared, keys)]
+                found.append(_phrases(words, begins, size, names[language[begins]], np.ones(len(begins), np.int64)))
+            found.append(_table(names, 0, [""] * len(names), np.bincount(language, minlength=len(names))))
         merged = pa.concat_tables(found).group_by(["lang", "words", "phrase"]).aggregate([("n", "sum")])
         return merged.rename_columns({"n_sum": "n"}).select(["lang", "words", "phrase", "n"])
 
     return write
 
 
-def _word_numbers(words: _Words) -> np.ndarray:
-    """A number for each word of a block; equal words have equal numbers, others not."""
-    if not len(words.starts):
-        return np.zeros(0, np.int32)
-    # Words and what stands between them, alternately, are neighbouring strings of the data.
-    offsets = np.stack([words.starts, words.ends], axis=1).ravel()
-    strings = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
-                                    [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(words.data.tobytes())])
-    return strings.dictionary_encode().indices.to_numpy()[::2]
+def _phrases(words: _Words, begins: np.ndarray, size: int, languages: np.ndarray, counts: np.ndarray) -> pa.Table:
+    data = words.data.tobytes()
+    columns = [[data[a:b] for a, b in zip(words.starts[begins + i].tolist(), words.ends[begins + i].tolist(), strict=True)]
+               for i in range(size)]
+    return _table(languages, size, [b" ".join(parts).decode() for parts in zip(*columns, strict=True)], counts)
 
 
-def _phrases(words: _Words, begins: np.ndarray, size: int, languages: list[str], counts: np.ndarray) -> pa.Table:
-    data, starts, ends = words.data.tobytes(), words.starts, words.ends
-    columns = [[data[a:b] for a, b in zip(starts[begins + i].tolist(), ends[begins + i].tolist(), strict=True)]
-               for i in range(size)]
-    phrases = [b" ".join(parts).decode() for parts in zip(*columns, strict=True)]
+def _table(languages: np.ndarray, size: int, phrases: list[str], counts: np.ndarray) -> pa.Table:
     return pa.table({"lang": pa.array(languages, pa.string()), "words": pa.array([size] * len(phrases), pa.int32()),
-                     "phrase": pa.array(phrases, pa.string()), "n": counts})
+                     "phrase": pa.array(phrases, pa.string()), "n": pa.array(counts, pa.int64())})
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
@@ -202,7 +213,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     A row with 0 words has the number of all words of a language.
     """
     spark = docs.sparkSession
-    buckets = parts = bucket_count(spark)
+    # Parts of a few megabytes at least, as every part exchanges a row with every bucket.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = parts = min(bucket_count(spark), 1 + size // _PART_BYTES)
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"),
         F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("language_key", F.xxhash64("lang"))
@@ -210,9 +223,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     adder = _adder(min_count)
     # The counts go straight to the tasks that add them up; only the frequent ones are kept.
     asked = dealt.applyInArrow(_short_counter(buckets), _ASKED)
-    short = stored(asked.groupBy("bucket").applyInArrow(adder, "part int, keys binary"), "frequent-pairs")
+    short = stored(asked.groupBy("bucket").applyInArrow(adder, _ANSWERS), "frequent-pairs")
     asked = dealt.cogroup(short.groupBy("part")).applyInArrow(_long_counter(buckets, max_words), _ASKED)
-    long = stored(asked.groupBy("bucket").applyInArrow(adder, "part int, keys binary"), "frequent-runs")
+    long = stored(asked.groupBy("bucket").applyInArrow(adder, _ANSWERS), "frequent-runs")
     phrases = dealt.cogroup(short.unionAll(long).groupBy("part")).applyInArrow(
         _writer(max_words), "lang string, words int, phrase string, n long")
     return stored(phrases.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter(

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
+from skyroad.llm import collocations as steps
 from skyroad.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase int, n string"
@@ -53,3 +56,24 @@ def test_collocations_equal_plain_python(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_phrases_that_share_a_fingerprint_are_told_apart(monkeypatch):
+    whole = steps._Words.fingerprints
+    monkeypatch.setattr(steps._Words, "fingerprints", lambda self, begins, size: whole(self, begins, size) >> 53 << 53)
+    rng = random.Random(4)
+    texts = [[" ".join(rng.choices([f"w{i}" for i in range(40)], k=30)) for _ in range(50)] for _ in range(3)]
+    parts = [pa.table({"part": pa.array([i] * 50, pa.int32()), "lang": ["en"] * 50, "text": t, "language_key": [7] * 50})
+             for i, t in enumerate(texts)]
+    answers = steps._adder(5)(pa.concat_tables([steps._short_counter(1)(part) for part in parts]))
+    assert any(answers.column("shared").to_pylist()) and any(answers.column("written").to_pylist())
+    found = Counter()
+    for i, part in enumerate(parts):
+        mine = answers.filter(pa.array([p == i for p in answers.column("part").to_pylist()]))
+        for row in steps._writer(2)(part, mine).to_pylist():
+            found[row["phrase"]] += row["n"]
+    expected = Counter()
+    for words in (text.split() for part in texts for text in part):
+        expected.update(words + [" ".join(pair) for pair in zip(words, words[1:])] + [""] * len(words))
+    assert {p for p, n in found.items() if n >= 5} == {p for p, n in expected.items() if n >= 5}
+    assert all(expected[p] == n for p, n in found.items())
