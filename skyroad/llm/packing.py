@@ -151,8 +151,8 @@ def _dominating(counts: np.ndarray, capacity: int) -> list[tuple[list[tuple[int,
                     fixed.append(([(length, 2)], many))
                     counts[length] -= 2 * many
                 else:
-                    # Where only the two shortest pieces decide, taking one may change them.
-                    many = int(min(counts[length], counts[partner])) if partner == room else 1
+                    # Taking pieces away never makes the two shortest shorter, so all equal pairs go at once.
+                    many = int(min(counts[length], counts[partner]))
                     fixed.append(([(length, 1), (partner, 1)], many))
                     counts[length] -= many
                     counts[partner] -= many

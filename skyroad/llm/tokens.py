@@ -10,7 +10,7 @@ from __future__ import annotations
 import regex
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Byte-level vocabularies write each byte as a printable character.
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -18,10 +18,19 @@ _OTHER = [b for b in range(256) if b not in _PLAIN]
 _LETTERS = {**{b: chr(b) for b in _PLAIN}, **{b: chr(256 + i) for i, b in enumerate(_OTHER)}}
 
 
+# Words on which tokenizers with other rules differ.
+_PROBES = ("Word", "don't", "they'LL", "a1b22", "(x)...", "\u00c9t\u00e9,", "stra\u00dfe-7", "==>")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return b"".join([i.to_bytes(4, "little") for i in ids])
+
+
 class WordIds(dict):
     """Maps a word's UTF-8 bytes to its token ids, as little-endian 32-bit integers.
 
-    Holds at most twice ``KEPT_WORDS`` words: words not met since the last change
+    The tokenizer must lower words and cut them into runs of letters, digits and marks;
+    a file with other rules is refused. Holds at most twice ``KEPT_WORDS`` words: words not met since the last change
     of generation go first.
     """
 
@@ -31,6 +40,9 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenize = self.tokenizer.model.tokenize
         self.older: dict[bytes, bytes] = {}
+        for word in _PROBES:
+            if self[word.encode()] != _packed(self.tokenizer.encode(word, add_special_tokens=False).ids):
+                raise ValueError(f"{tokenizer_file} does not split or lower words as this lookup does")
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
@@ -38,20 +50,27 @@ class WordIds(dict):
             self.clear()
         found = self.older.get(word)
         if found is None:
-            found = b"".join(i.to_bytes(4, "little") for i in self.encode(word.decode()))
+            found = self._encoded(word)
         self[word] = found
         return found
 
-    def encode(self, word: str) -> list[int]:
+    def _encoded(self, word: bytes) -> bytes:
+        text = word.decode()
         # Below U+0300 the tokenizer's normal form only lowers the case; the rest, and
         # words that may hold a special token, take its whole way.
-        if "<|" in word or (not word.isascii() and max(word) >= "̀"):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for part in _PARTS.findall(word.lower()):
-            part = part if part.isascii() and part.isprintable() else "".join(_LETTERS[b] for b in part.encode())
-            ids += [token.id for token in self.tokenize(part)]
-        return ids
+        if "<|" in text or (not text.isascii() and max(text) >= "\u0300"):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        small = text.lower()
+        if not (small.isascii() and small.isalpha()):
+            parts = _PARTS.findall(small)
+            if parts != [small]:
+                # Many words differ only in the marks around them, so their parts are kept too.
+                return b"".join([self[part.encode()] for part in parts])
+        elif small != text:
+            return self[small.encode()]
+        if not (small.isascii() and small.isprintable()):
+            small = "".join([_LETTERS[b] for b in small.encode()])
+        return _packed([token.id for token in self.tokenize(small)])
 
     def text(self, data: bytes) -> bytes:
         """The ids of a whole UTF-8 text."""
