@@ -61,20 +61,28 @@ def word_scores(toxic: np.ndarray, other: np.ndarray, texts: tuple[int, int]) ->
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """Start, end and score of all maximal-scoring segments, in one pass (Ruzzo and Tompa)."""
+    """Start, end and score of all maximal-scoring segments, in linear time (Ruzzo and Tompa).
+
+    Each open segment keeps the number of the last one before it that begins at a lower
+    sum, so that no search passes the segments between them again.
+    """
     total = np.concatenate([[0.0], np.cumsum(scores)])
     open_segments: list[tuple[float, float, int, int]] = []
+    lower: list[int] = []
     for at in np.flatnonzero(scores > 0).tolist():
         left, right, start = float(total[at]), float(total[at + 1]), at
+        back = len(open_segments) - 1
         while True:
-            back = len(open_segments) - 1
             while back >= 0 and open_segments[back][0] >= left:
-                back -= 1
+                back = lower[back]
             if back < 0 or open_segments[back][1] >= right:
                 open_segments.append((left, right, start, at + 1))
+                lower.append(back)
                 break
             left, _, start, _ = open_segments[back]
-            del open_segments[back:]
+            before = lower[back]
+            del open_segments[back:], lower[back:]
+            back = before
     return [(start, end, right - left) for left, right, start, end in open_segments]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -24,6 +25,31 @@ def test_segments_have_their_places():
     assert segments(np.array([-1.0, 2.0, -1.0, 3.0, -9.0, 1.0])) == [(1, 4, 4.0), (5, 6, 1.0)]
 
 
+def _best_first(scores, at=0):
+    """All maximal segments by their definition: the best one, then those on either side of it."""
+    total = np.concatenate([[0.0], np.cumsum(scores)])
+    pairs = [(total[b] - total[a], a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    best, a, b = max(pairs, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    return _best_first(scores[:a], at) + [(at + a, at + b, best)] + _best_first(scores[b:], at + b)
+
+
+def test_segments_equal_their_definition():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        scores = rng.normal(rng.uniform(-1, 0.5), 1, rng.integers(0, 25))
+        found, expected = segments(scores), _best_first(scores)
+        assert [x[:2] for x in found] == [x[:2] for x in expected]
+        assert np.allclose([x[2] for x in found], [x[2] for x in expected])
+
+
+def test_many_segments_take_linear_time():
+    began = time.process_time()
+    assert len(segments(np.tile([1.0, -2.0], 300_000))) == 300_000
+    assert time.process_time() - began < 10  # hours, if each segment passed all before it
+
+
 def test_passages_are_found_in_the_text(spark):
     """Invented words stand for harmless and for toxic ones."""
     rng = random.Random(5)
