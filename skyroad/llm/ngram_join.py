@@ -3,9 +3,9 @@
 Two documents link when their distinct word n-grams overlap in at least
 ``percent`` of the union. The join finds every link's component:
 
-1. Sets with a common tree branch (``ngram_sets.Branches``) are candidates;
-   no linked pair is missed. Tasks pass on one set per branch, so a branch that
-   very many documents hold costs one row a task, not one a document.
+1. A count over all sets puts the rarest n-grams first. Sets that meet within the
+   first steps of their paths are candidates, and no linked pair is missed. A passage
+   that many documents quote comes late in their paths, so it makes no candidates.
 2. Connected candidates form a cluster. Its texts meet in one task, or, if there
    are many, in one task per pair of bounded blocks.
 3. There the sets become one prefix tree, rarest n-grams first. A walk through
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroad.llm.exchange import bucket_count, stored, split_by_bucket
-from skyroad.llm.ngram_sets import Branches, ngram_sets, set_keys
-from skyroad.llm.textblocks import blocks
+from skyroad.llm.ngram_sets import ngram_sets, set_keys
+from skyroad.llm.textblocks import blocks, mix
 from skyroad.operators.graph import membership_components
 
 ROWS_PER_FLUSH = 750_000
@@ -55,9 +55,12 @@ def _labelled(docs: DataFrame, n: int, percent: int) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sets = stored(texts.mapInArrow(_describer(n), "doc_id long, text_key long, n_shingles long, set_key long"), "sets")
     buckets = bucket_count(spark)
-    branches = texts.select("text").mapInArrow(
-        _branch_blocks(n, percent, buckets),
-        "bucket int, keys binary, sets binary, hubs binary, members binary")
+    grams = texts.select("text").mapInArrow(
+        _gram_blocks(n, buckets), "bucket int, grams binary, sets binary, counts binary")
+    shared = grams.groupBy("bucket").applyInArrow(_shared_grams(buckets), "place int, grams binary, sets binary")
+    sizes = sets.select(F.pmod("set_key", F.lit(buckets)).cast("int").alias("place"), "set_key", "n_shingles")
+    branches = shared.groupBy("place").cogroup(sizes.groupBy("place")).applyInArrow(
+        _rare_branches(percent, buckets), "bucket int, keys binary, sets binary, hubs binary, members binary")
     near = stored(branches.groupBy("bucket").applyInArrow(_meet, "hub long, set_key long"), "candidates")
     clusters = _components(near)
 
@@ -105,10 +108,12 @@ def keep_first(docs: DataFrame, n: int, percent: int) -> DataFrame:
     # Ids before nulls; the text decides between equal ids.
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     firsts = rows.filter(F.col("root").isNotNull()).groupBy("root").agg(F.min(place).alias("at")).select("at.doc_id", "at.text_key")
-    kept = firsts.union(rows.filter(F.col("root").isNull()).select("doc_id", "text_key").distinct()).toDF("kept_id", "kept_key")
-    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    return found.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))).dropDuplicates(
-        ["doc_id", "text_key"]).select("row.*")
+    kept = firsts.union(rows.filter(F.col("root").isNull()).select("doc_id", "text_key").distinct())
+    own = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id")]
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *own, F.xxhash64("text").alias("text_key"))
+    # Joined and made distinct on the same columns, so the texts are shuffled once.
+    place = ["id", "no_id", "text_key"]
+    return found.join(kept.select(*own, "text_key"), place, "left_semi").dropDuplicates(place).select("row.*")
 
 
 def near_duplicates_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,54 +159,113 @@ def _forest(hubs: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return pairs[:, 0], pairs[:, 1]
 
 
-def _branch_blocks(n: int, percent: int, buckets: int):
-    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branches, keys, sets, rows = Branches(percent), [], [], 0
-
-        def flush():
-            k, s, hubs = _star(np.concatenate(keys), np.concatenate(sets))
-            left, right = _forest(hubs, s)
-            lead = hubs == s
-            k, s = k[lead], s[lead]
-            # Within a bucket, half of the key tells branches apart well enough: a wrong
-            # meeting only costs a comparison.
-            bucket, parts = split_by_bucket(k % np.uint64(buckets), (k >> np.uint64(32)).astype(np.uint32), s)
-            out = {"bucket": bucket.astype(np.int32), "keys": parts[0], "sets": parts[1],
-                   "hubs": [b""] * len(bucket), "members": [b""] * len(bucket)}
-            if len(left):
-                spare = int(left[0] % np.uint64(buckets))
-                out["bucket"] = np.append(out["bucket"], np.int32(spare))
-                out["keys"].append(b"")
-                out["sets"].append(b"")
-                out["hubs"].append(left.tobytes())
-                out["members"].append(right.tobytes())
-            keys.clear(), sets.clear()
-            return pa.record_batch({"bucket": pa.array(out["bucket"], pa.int32()), **{
-                c: pa.array(out[c], pa.binary()) for c in ("keys", "sets", "hubs", "members")}})
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+    return starts, np.diff(np.append(starts, len(values)))
+
+
+def _gram_blocks(n: int, buckets: int):
+    """The n-grams of each set, by bucket: upper halves of the hashes, one set after the other."""
+    def pack(grams, keys, sizes):
+        grams, keys, sizes = np.concatenate(grams), np.concatenate(keys), np.concatenate(sizes)
+        bucket = (grams % np.uint64(buckets)).astype(np.uint16 if buckets <= 65536 else np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        bucket, owner = bucket[order], np.repeat(np.arange(len(keys)), sizes)[order]
+        starts, counts = _runs(bucket.astype(np.int64) * len(keys) + owner)
+        half = (grams[order] >> np.uint64(32)).astype(np.uint32)
+        held, runs = keys[owner[starts]], bucket[starts]
+        first, many = _runs(runs)
+        cuts = np.append(starts, len(half))
+        return pa.record_batch({
+            "bucket": pa.array(runs[first].astype(np.int32)),
+            "grams": pa.array([half[cuts[a]:cuts[a + m]].tobytes() for a, m in zip(first, many, strict=True)], pa.binary()),
+            "sets": pa.array([held[a:a + m].tobytes() for a, m in zip(first, many, strict=True)], pa.binary()),
+            "counts": pa.array([counts[a:a + m].astype(np.uint32).tobytes() for a, m in zip(first, many, strict=True)], pa.binary())})
 
+    def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, rows = ([], [], []), 0
         for _, block in blocks(batches):
             grams, bounds = ngram_sets(block.lower(), n)
-            key = set_keys(grams, bounds)
+            key, sizes = set_keys(grams, bounds), np.diff(bounds)
             _, once = np.unique(key, return_index=True)
-            if len(once) < len(key):  # copies within the block take the same branches
-                sizes = np.diff(bounds)
-                chosen = np.zeros(len(key), dtype=bool)
-                chosen[once] = True
-                grams, key, sizes = grams[np.repeat(chosen, sizes)], key[chosen], sizes[chosen]
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-            branch, owner = branches.keys(grams, bounds)
-            keys.append(branch)
-            sets.append(key[owner])
-            rows += len(branch)
+            chosen = np.zeros(len(key), dtype=bool)
+            chosen[once] = True  # copies within the block have the same n-grams
+            chosen &= sizes > 0
+            for part, new in zip(parts, (grams[np.repeat(chosen, sizes)], key[chosen], sizes[chosen]), strict=True):
+                part.append(new)
+            rows += len(parts[0][-1])
             if rows >= ROWS_PER_FLUSH:
-                yield flush()
-                rows = 0
-        if keys:
-            yield flush()
+                yield pack(*parts)
+                parts, rows = ([], [], []), 0
+        if rows:
+            yield pack(*parts)
 
     return make
 
 
+def _shared_grams(buckets: int):
+    """The n-grams of one bucket that different sets have, each as a number that grows with
+    how many sets have it, and the sets, dealt by set."""
+    def find(table: pa.Table) -> pa.Table:
+        column = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        grams, sets, counts = column("grams", np.uint32), column("sets", np.uint64), column("counts", np.uint32)
+        _, once = np.unique(sets, return_index=True)
+        chosen = np.zeros(len(sets), dtype=bool)
+        chosen[once] = True  # equal sets of several tasks count once
+        grams, sets = grams[np.repeat(chosen, counts)], np.repeat(sets[chosen], counts[chosen])
+        order = np.argsort(grams, kind="stable")
+        grams, sets = grams[order], sets[order]
+        starts, held = _runs(grams)
+        shared = np.repeat(np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts), held)
+        spread = np.repeat(np.minimum(held, 65535).astype(np.uint64), held)[shared]
+        bucket = np.uint64(table.column("bucket")[0].as_py() % 65536)
+        value = (spread << np.uint64(48)) | (bucket << np.uint64(32)) | grams[shared].astype(np.uint64)
+        place, parts = split_by_bucket(np.mod(sets[shared].view(np.int64), buckets), value, sets[shared])
+        return pa.table({"place": pa.array(place.astype(np.int32)), "grams": pa.array(parts[0], pa.binary()),
+                         "sets": pa.array(parts[1], pa.binary())})
+
+    return find
+
+
+def _rare_branches(percent: int, buckets: int):
+    """The first steps of each set's path that another set can share.
+
+    A set's path has its rarest n-grams first. Two linked sets share at least ``percent``
+    of each, so the first n-gram they share comes while that many are still ahead.
+    N-grams of one set only lead the path; a set with too many of them has no partner.
+    """
+    def choose(shared: pa.Table, sizes: pa.Table) -> pa.Table:
+        column = lambda name: np.frombuffer(b"".join(shared.column(name).to_pylist()), np.uint64)
+        grams, sets = column("grams"), column("sets")
+        order = np.lexsort((grams, sets))
+        grams, sets = grams[order], sets[order]
+        starts, held = _runs(sets)
+        known, at = np.unique(sizes.column("set_key").to_numpy().view(np.uint64), return_index=True)
+        size = sizes.column("n_shingles").to_numpy()[at][np.searchsorted(known, sets[starts])]
+        need = -(-percent * size // 100)
+        ahead = held - need + 1
+        keep = np.arange(len(sets)) - np.repeat(starts, held) < np.repeat(ahead, held)
+        keys, sets, hubs = _star(mix(grams[keep]), sets[keep])
+        # Sets that meet here already are linked here; one of them speaks for them elsewhere.
+        left, right = _forest(hubs, sets)
+        lead = hubs == sets
+        keys, sets = keys[lead], sets[lead]
+        # Within a bucket, half of the key tells branches apart well enough: a wrong
+        # meeting only costs a comparison.
+        bucket, parts = split_by_bucket(keys % np.uint64(buckets), (keys >> np.uint64(32)).astype(np.uint32), sets)
+        spare = [int(left[0] % np.uint64(buckets))] if len(left) else []
+        none = [b""] * len(bucket)
+        return pa.table({
+            "bucket": pa.array([*bucket.tolist(), *spare], pa.int32()),
+            "keys": pa.array(parts[0] + [b""] * len(spare), pa.binary()),
+            "sets": pa.array(parts[1] + [b""] * len(spare), pa.binary()),
+            "hubs": pa.array(none + [left.tobytes()] * len(spare), pa.binary()),
+            "members": pa.array(none + [right.tobytes()] * len(spare), pa.binary())})
+
+    return choose
+
+
 def _meet(table: pa.Table) -> pa.Table:
     """Candidates of one bucket: sets on the same branch."""
     column = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)

@@ -1,10 +1,4 @@
-"""Word n-gram sets in one global order, and the tree branches they share.
-
-The global order is the order of the n-grams' hashes. A set is a path through
-a prefix tree over that order. The order is cut into as many ranges as two
-similar sets can have differences, and some more: then at least one range
-holds the same n-grams in both sets, so the two meet on an identical branch.
-"""
+"""Sets of word n-grams as sorted hashes, and one key per set."""
 
 from __future__ import annotations
 
@@ -16,7 +10,7 @@ _STEPS = [pow(0xD6E8FEB86659FD93, j + 1, 2**64) for j in range(64)]
 
 
 def ngram_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word n-grams of each document in global order, and the sets' bounds.
+    """Distinct word n-grams of each document in order of their hashes, and the sets' bounds.
 
     A document with fewer than ``n`` words has its whole sequence as its only
     n-gram; one without words has an empty set.
@@ -48,65 +42,3 @@ def set_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     np.cumsum(mix(grams), out=total[1:])
     sizes = np.diff(bounds).astype(np.uint64)
     return mix(total[bounds[1:]] - total[bounds[:-1]] + sizes * np.uint64(_STEPS[40]))
-
-
-class Branches:
-    """Branch keys of n-gram sets: two sets of which ``100 * shared >= percent * union``
-    holds have a branch key in common, unless they are equal or neither can have a partner.
-    """
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        # A set of at most this size is similar only to an equal one.
-        limits = [99 // (100 - percent) if percent < 100 else 2**40]
-        while limits[-1] < 2**40:
-            # No set is similar to one beyond the next class.
-            limits.append(max(limits[-1] + 1, limits[-1] * 5 // 4, limits[-1] * 100 // percent))
-        self.limits = np.array(limits)
-        apart = 2 * self.limits * (100 - percent) // (100 + percent)
-        self.spare = 1 + (apart + 1) // 8
-        self.ranges = apart + 1 + self.spare
-
-    def keys(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Branch keys and the set each belongs to.
-
-        Each class of sizes has its own ranges. A set takes those of its own
-        class, and of the next if a set there can be similar.
-        """
-        sizes = np.diff(bounds)
-        kind = np.searchsorted(self.limits, sizes)  # limits[kind-1] < size <= limits[kind]
-        own = np.flatnonzero(kind > 0)
-        up = np.flatnonzero((100 * sizes >= self.percent * (self.limits[kind] + 1)) & (sizes > 0))
-        parts = [self._keys(grams, bounds, own, kind[own]), self._keys(grams, bounds, up, kind[up] + 1)]
-        return np.concatenate([k for k, _ in parts]), np.concatenate([s for _, s in parts])
-
-    def _keys(self, grams, bounds, chosen, kind):
-        if not len(chosen):
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        sizes = np.diff(bounds)[chosen]
-        ends = np.cumsum(sizes)
-        owner = np.repeat(np.arange(len(chosen)), sizes)
-        values = grams[np.arange(ends[-1]) + np.repeat(bounds[chosen] - (ends - sizes), sizes)]
-        ranges, spare = self.ranges[kind], self.spare[kind]
-        part = ((values >> np.uint64(32)) * ranges[owner].astype(np.uint64)) >> np.uint64(32)
-        begins = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-        total = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(mix(values), out=total[1:])
-        stops = np.append(begins[1:], len(values))
-        content, count = total[stops] - total[begins], stops - begins
-        part, owner = part[begins].astype(np.int64), owner[begins]
-        # At least spare + 1 ranges are alike in two similar sets. Both leave out their
-        # `spare` emptiest ranges, so the fullest range alike stays in both.
-        filled = np.bincount(owner, minlength=len(chosen))
-        rank = np.lexsort((part, count, owner))
-        place = np.arange(len(rank)) - np.repeat(np.cumsum(filled) - filled, filled)
-        empty = ranges - filled
-        keep = rank[place >= np.repeat(np.maximum(spare - empty, 0), filled)]
-        content, part, owner = content[keep], part[keep], owner[keep]
-        for i in np.flatnonzero(empty > spare):  # more empty ranges than may be left out
-            missing = np.setdiff1d(np.arange(ranges[i]), part[owner == i])[spare[i]:]
-            missing = missing[:empty[i] - spare[i]]
-            content = np.append(content, np.zeros(len(missing), np.uint64))
-            part, owner = np.append(part, missing), np.append(owner, np.full(len(missing), i))
-        where = kind[owner].astype(np.uint64) * np.uint64(_STEPS[41]) + part.astype(np.uint64) * np.uint64(_STEPS[42])
-        return mix(content + where), chosen[owner]

@@ -15,7 +15,6 @@ import pytest
 from skyroad.llm.byte_repeats import byte_repeat_counts
 from skyroad.llm.language_model import BITS, SYMBOLS, Trie, score_texts
 from skyroad.llm.ngram_join import keep_first, ngram_components
-from skyroad.llm.ngram_sets import Branches
 from skyroad.llm.passages import remove_repeats, repeat_counts
 from skyroad.llm.quality_rules import judge_quality, keep_good
 from skyroad.llm.source_mixing import mix_counts, mix_sources
@@ -77,13 +76,15 @@ def test_different_texts_without_own_ids_stay(spark):
 
 
 @pytest.mark.parametrize(("percent", "small", "large"), [(80, 4, 5), (80, 8, 10), (85, 17, 20), (60, 3, 5), (60, 60, 100), (50, 40, 80)])
-def test_barely_similar_sets_share_a_branch(percent, small, large):
-    rng = np.random.default_rng(8)
-    for _ in range(50):
-        grams = rng.integers(0, 2**64, large, dtype=np.uint64)
-        both = np.concatenate([np.sort(grams[:small]), np.sort(grams)])
-        keys, owner = Branches(percent).keys(both, np.array([0, small, small + large]))
-        assert set(keys[owner == 0]) & set(keys[owner == 1])
+def test_barely_similar_texts_link(spark, percent, small, large):
+    common = [f"common{k}" for k in range(large // 4)]  # every text starts alike
+    rows = []
+    for i in range(50):
+        words = common + [f"w{i}x{k}" for k in range(large + 2 - len(common))]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:small + 2]))]
+    got = ngram_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 3, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == {
+        i: (small if i % 2 else large, i - i % 2, 1) for i in range(100)}
 
 
 def test_word_runs_removed_as_by_scanning(docs, rows):
