@@ -20,12 +20,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroad.llm.exchange import bucket_count, packed_columns, packed_rows, stored
-from skyroad.llm.textblocks import TextBlock, blocks, byte_hashes, ids, leftmost_minima, owners, run_starts
+from skyroad.llm.textblocks import (
+    BLOCK_BYTES,
+    TextBlock,
+    blocks,
+    byte_hashes,
+    byte_rolling,
+    ids,
+    leftmost_minima,
+    owners,
+    run_starts,
+    text_array,
+)
 
 LENGTH = 50
 TRIGGER = 20
 ROWS_PER_FLUSH = 1_000_000
 BYTES_PER_FLUSH = 2_000_000
+# What one task holds at once, however large the corpus is.
+TEXT_PER_BUCKET = 4_000_000
+STRINGS_PER_SORT = 250_000
 _SPOT = np.dtype([("doc", "<i8"), ("trigger", "<u4"), ("at", "<u4")])
 _PHRASE = np.dtype([("doc", "<i8"), ("key", "<i4"), ("start", "<u4"), ("count", "<u2")])
 _SPAN = np.dtype([("doc", "<i8"), ("key", "<i4"), ("start", "<i4"), ("stop", "<i4")])
@@ -37,7 +51,8 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A null doc_id counts as the largest. Spans may touch or overlap.
     """
-    buckets = bucket_count(docs.sparkSession)
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(bucket_count(docs.sparkSession), text_bytes // TEXT_PER_BUCKET)
     own = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)).alias("doc_id")
     keyed = docs.select(own, "text", F.hash("text").alias("text_key"))
     spots = keyed.select("doc_id", "text").mapInArrow(
@@ -215,46 +230,70 @@ def _spans(heads: np.ndarray, length: int) -> np.ndarray:
     return spans
 
 
+def _phrase_hashes(data: np.ndarray, counts: np.ndarray, length: int, sorts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each phrase, and for each of its strings which of ``sorts`` sorts it is
+    for. Some phrases at a time, as hashing takes many times their bytes."""
+    ends = np.cumsum(counts + length - 1)
+    content, sort = np.empty(len(counts), np.uint64), np.empty(counts.sum(), np.uint16)
+    a = string = 0
+    while a < len(counts):
+        begin = ends[a - 1] if a else 0
+        b = max(a + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, side="right")))
+        stops, few = ends[a:b] - begin, counts[a:b]
+        starts = stops - few - length + 1
+        rolling = byte_rolling(data[begin:ends[b - 1]])
+        content[a:b] = rolling(starts, stops)
+        at = _ranges(starts, few)
+        sort[string:string + len(at)] = rolling(at, at + length) % np.uint64(sorts)
+        a, string = b, string + len(at)
+    return content, sort
+
+
 def _earliest(length: int):
     def find(table: pa.Table) -> pa.Table:
         heads = np.concatenate([packed_rows(x, _PHRASE) for x in table.column("heads").to_pylist()])
-        data = np.frombuffer(b"".join(table.column("phrases").to_pylist()), np.uint8)
+        data, _ = text_array(table.column("phrases"))
         spans = [packed_rows(x, _SPAN) for x in table.column("spans").to_pylist()]
         counts = heads["count"].astype(np.int64)
-        sizes = counts + length - 1
-        starts = np.cumsum(sizes) - sizes
+        starts = np.cumsum(counts + length - 1) - (counts + length - 1)
+        sorts = min(int(counts.sum()) // STRINGS_PER_SORT + 1, 60_000)
+        content, sort = _phrase_hashes(data, counts, length, sorts)
         # The dictionary: each distinct phrase once, with the earliest document that has it.
-        content = byte_hashes(data, starts, starts + sizes) if len(heads) else np.zeros(0, np.uint64)
         order = np.lexsort((heads["doc"], content))
         begins = run_starts(content[order])
         least = np.repeat(heads["doc"][order[begins]], np.diff(np.append(begins, len(order))))
         whole = heads["doc"][order] > least
         spans.append(_spans(heads[order[whole]], length))
-        rest = order[~whole]
+        rest = np.sort(order[~whole])
+        sort = sort[_ranges((np.cumsum(counts) - counts)[rest], counts[rest])]
         heads, counts, starts = heads[rest], counts[rest], starts[rest]
         # Its suffixes in order, as far as a string reaches; equal strings are neighbours.
-        at = _ranges(starts, counts)
-        phrase = np.repeat(np.arange(len(heads)), counts)
-        doc = heads["doc"][phrase]
-        if len(at):
-            strings = np.lib.stride_tricks.sliding_window_view(data, length)[at].view(f"S{length}").ravel()
-            order = np.argsort(strings)
-            strings = strings[order]
-            begins = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
-            least = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(np.append(begins, len(order))))
-            later = np.zeros(len(at), dtype=bool)
-            later[order] = doc[order] > least
+        # Equal strings are in the same sort.
+        if len(sort):
+            first = np.cumsum(counts) - counts
+            phrase = np.repeat(np.arange(len(heads), dtype=np.int32), counts)
+            windows = np.lib.stride_tricks.sliding_window_view(data, length)
+            later = np.zeros(len(sort), dtype=bool)
+            for one in range(sorts):
+                mine = np.flatnonzero(sort == one)
+                if not len(mine):
+                    continue
+                own = phrase[mine]
+                strings = windows[starts[own] + mine - first[own]].view(f"S{length}").ravel()
+                order = np.argsort(strings)
+                strings, doc = strings[order], heads["doc"][own[order]]
+                begins = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
+                least = np.repeat(np.minimum.reduceat(doc, begins), np.diff(np.append(begins, len(order))))
+                later[mine[order]] = doc > least
             place = np.flatnonzero(later)
-            step = np.arange(len(place))
-            begins = run_starts(phrase[place], place - step)
+            begins = run_starts(phrase[place], place - np.arange(len(place)))
             stops = np.append(begins[1:], len(place)) - 1
             found = np.empty(len(begins), _SPAN)
             if len(begins):
-                own = heads[phrase[place[begins]]]
-                offset = at - np.repeat(starts, counts)
-                found["doc"], found["key"] = own["doc"], own["key"]
-                found["start"] = own["start"] + offset[place[begins]]
-                found["stop"] = own["start"] + offset[place[stops]] + length
+                own = phrase[place[begins]]
+                found["doc"], found["key"] = heads["doc"][own], heads["key"][own]
+                found["start"] = heads["start"][own] + place[begins] - first[own]
+                found["stop"] = heads["start"][own] + place[stops] - first[own] + length
             spans.append(found)
         spans = np.concatenate(spans)
         return pa.table({"doc_id": spans["doc"], "text_key": spans["key"], "start": spans["start"], "stop": spans["stop"]})

@@ -6,13 +6,17 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from skyroad.llm import byte_repeats
 from skyroad.llm.byte_repeats import byte_repeat_counts
+from skyroad.llm.exchange import packed_columns
 from skyroad.llm.language_model import BITS, SYMBOLS, Trie, score_texts
 from skyroad.llm.ngram_join import keep_first, ngram_components
 from skyroad.llm.passages import remove_repeats, repeat_counts
@@ -209,3 +213,18 @@ def test_empty_tables_and_null_ids(spark, operator):
     odd = spark.createDataFrame([(None, "a b c d e", None, None), (None, None, None, None), (1, "x", "s", ""),
                                  (1, "x", "s", "")], SCHEMA)
     assert operator(odd).count() == 4
+
+
+def test_sorting_shared_phrases_takes_little_memory():
+    count, length = 40, 50
+    heads = np.zeros(30_000, byte_repeats._PHRASE)
+    heads["doc"], heads["count"] = np.arange(len(heads)), count
+    phrases = np.random.default_rng(5).integers(97, 123, (len(heads), count + length - 1), dtype=np.uint8)
+    phrases[-1, 3:60], phrases[-1, 60] = phrases[0, 5:62], ord("0")
+    table = pa.table({"heads": [packed_columns(heads)], "phrases": [phrases.tobytes()], "spans": [b""]})
+    tracemalloc.start()
+    found = byte_repeats._earliest(length)(table).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"doc_id": len(heads) - 1, "text_key": 0, "start": 3, "stop": 60}]
+    assert peak < 25 * phrases.nbytes
