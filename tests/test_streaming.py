@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyroad import schemas
 from skyroad.plans.refresh import FACT_TABLES
 from skyroad.plans.weather_facts import weather_facts_3h
-from skyroad.streaming.common import run_available
+from skyroad.streaming.common import LISTING_TASKS, prepare_streaming, run_available
 from skyroad.streaming.counts import (
     start_traffic_stream_dedup,
     start_weather_window_counts,
@@ -107,3 +107,8 @@ def test_stream_dedup_keeps_one_row_per_id_across_restarts(spark, tmp_path):
     run_available(start_traffic_stream_dedup(spark, f"{src}/*", f"{work}/t", f"{work}/cp"))
     got = {r.id: r.currentspeed for r in spark.read.parquet(f"{work}/t").collect()}
     assert got == {"r1": Decimal("10.000000"), "r2": Decimal("5.000000")}
+
+
+def test_many_small_files_are_looked_up_by_few_tasks(spark):
+    prepare_streaming(spark)
+    assert int(spark.conf.get(LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
